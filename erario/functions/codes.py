@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and digits, optionally followed by '.' and any digits.
-_CODE = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+_CODE = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def parse_code(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.schema import MONEY
 
 # A plain signed decimal number once currency marks and separators are gone.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def money_digits(text: Column) -> Column:

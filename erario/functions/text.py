@@ -14,7 +14,7 @@ NO_DATA_REPLY = "ℹ️ A consulta não retornou dados"
 ERROR_PREFIX = "❌ Erro: "
 
 # Text that reads as a number once commas are removed.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def cells_text(*cols: Column | str) -> Column:
