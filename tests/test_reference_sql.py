@@ -1,8 +1,10 @@
 """Every query with reference SQL returns what DuckDB computes from the same
-tables at sf0.01: same columns, same rows as a multiset."""
+tables: same columns, same rows as a multiset. Runs at sf0.01 and on the
+small odd copy (NULLs, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import functools
 import glob
 import os
 
@@ -11,17 +13,18 @@ import pytest
 
 from erario import run
 from erario.oracle import reference_sql
-from tests.conftest import as_multiset
+from tests.conftest import as_multiset, data_root
 
 # Queries whose reference SQL lives with code the library runs by name.
 NAMES = sorted(n for n in reference_sql() if hasattr(run, n))
+FOLDERS = ["sf0.01", "odd"]
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@functools.cache
+def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -31,10 +34,12 @@ def test_every_reference_has_a_query():
     assert len(NAMES) >= 45
 
 
+@pytest.mark.parametrize("sf", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference(spark, sf001, duck, name):
-    df = getattr(run, name)(spark, sf001)
-    expected = duck.execute(reference_sql()[name])
+def test_query_matches_reference(spark, name, sf):
+    folder = os.path.join(data_root(), sf)
+    df = getattr(run, name)(spark, folder)
+    expected = duck(folder).execute(reference_sql()[name])
     expected_cols = [d[0] for d in expected.description]
     expected_rows = expected.fetchall()
     assert df.columns == expected_cols
