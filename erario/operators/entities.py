@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.codes import parse_code
 from erario.functions.names import folded
+from erario.config import checkpoint_dir
 from erario.operators.graph import connected_components
-from erario.operators.joins import bounded_broadcast
 
 # Folded names that carry no identity ("no information").
 PLACEHOLDER_NAMES = ("", "sem informacao")
@@ -29,18 +29,24 @@ def unit_links(bronze: DataFrame, code_col: str = "codigo_unidade_gestora",
     )
     keys = pairs.select("raw").distinct().select("raw", folded(F.col("raw")).alias("key"))
     keys = keys.where(F.col("key").isNotNull() & ~F.col("key").isin(*PLACEHOLDER_NAMES))
-    return pairs.join(bounded_broadcast(keys), "raw").select("code", "key").distinct()
+    # the links feed several steps of the graph job: compute them once
+    checkpoint_dir(bronze.sparkSession)
+    return pairs.join(keys, "raw").select("code", "key").distinct().checkpoint()
 
 
 def resolve_units(links: DataFrame) -> DataFrame:
     """Per linked code: its group (the least code of its component in the
-    code-name graph) and the number of codes in that group."""
-    code_vertex = F.struct(F.lit(0).alias("kind"), F.col("code").alias("code"), F.lit("").alias("key"))
-    name_vertex = F.struct(F.lit(1).alias("kind"), F.lit(0).alias("code"), F.col("key").alias("key"))
-    edges = links.select(code_vertex.alias("u"), name_vertex.alias("v"))
+    code-name graph) and the number of codes in that group.
+
+    Each name is first contracted to the least code carrying it, so every
+    code gets one edge per name to that representative: the graph keeps the
+    components of the code-name graph, has only code vertices, and is mostly
+    stars already, so few rounds of :func:`connected_components` remain. No
+    name ever expands into all pairs of its codes.
+    """
+    representative = links.groupBy("key").agg(F.min("code").alias("rep"))
+    edges = links.join(representative, "key").select(F.col("code").alias("u"), F.col("rep").alias("v"))
     comps = connected_components(edges)
-    codes = comps.where(F.col("vertex.kind") == 0).select(
-        F.col("vertex.code").alias("cd_unidade_gestora"), F.col("component.code").alias("grupo")
-    )
+    codes = comps.select(F.col("vertex").alias("cd_unidade_gestora"), F.col("component").alias("grupo"))
     sizes = codes.groupBy("grupo").agg(F.count(F.lit(1)).alias("codigos"))
-    return codes.join(bounded_broadcast(sizes), "grupo").select("cd_unidade_gestora", "grupo", "codigos")
+    return codes.join(sizes, "grupo").select("cd_unidade_gestora", "grupo", "codigos")

@@ -39,22 +39,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every component is already a star around its least vertex.
+
+    Edges leave the small-star step as (larger, smaller). The graph is a set
+    of such stars exactly when no vertex has two edges as the larger end and
+    no centre is itself the larger end of an edge.
+    """
+    stats = edges.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("u").alias("leaves")).first()
+    if stats["n"] != stats["leaves"]:
+        return False
+    centres = edges.select(F.col("v").alias("u")).distinct()
+    return centres.join(edges.select("u"), "u", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Component of every vertex: (vertex, component) with component the least
     vertex id. ``edges`` has columns ``u`` and ``v`` of one orderable type;
     self-loops are allowed and give single-vertex components."""
     checkpoint_dir(edges.sparkSession)
+    edges = edges.select("u", "v").checkpoint()
     vertices = edges.select(F.col("u").alias("vertex")).unionByName(edges.select(F.col("v").alias("vertex"))).distinct()
     current = edges.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
     ).distinct().checkpoint()
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        changed = after.join(current, ["u", "v"], "left_anti").limit(1).count() > 0 or (
-            current.join(after, ["u", "v"], "left_anti").limit(1).count() > 0
-        )
-        current = after
-        if not changed:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -12,9 +12,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
-    The count is one cheap aggregate over a small side (a dimension or a
-    per-group summary). Above the bound the join is left to Catalyst and
-    AQE, which shuffle both sides and split skewed partitions.
+    Meant for stored tables such as dimensions, whose count is one cheap
+    scan. Above the bound the join is left to Catalyst and AQE, which shuffle
+    both sides and split skewed partitions. For a side derived from a large
+    scan (an aggregate), counting would run that scan twice: join it plainly
+    and let adaptive execution broadcast it from its measured runtime size.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

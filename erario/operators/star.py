@@ -31,6 +31,34 @@ def code_dimension(silver: DataFrame, dim: Dimension | str) -> DataFrame | None:
     return silver.select(F.col(dim.code).alias(dim.key), F.col(dim.name).alias(dim.label)).distinct()
 
 
+def dimension_keys(silver: DataFrame) -> DataFrame:
+    """Every distinct key of all five dimensions, from one pass over silver.
+
+    Rows are (dimensao, codigo, nome, mes): a code/name pair of a code
+    dimension (tagged by its table), or an (ano, mes) pair of the time
+    dimension (tag ``dim_tempo``, ano in ``codigo``). The map-side distinct
+    leaves only a few rows per task, and the result is as small as the
+    dimensions, so the five tables are then cut from it without scanning
+    silver again. Code dimensions whose columns are missing are left out.
+    """
+    parts = []
+    for d in DIMENSIONS:
+        if d.code in silver.columns and d.name in silver.columns:
+            parts.append(f"'{d.table}', CAST(`{d.code}` AS INT), CAST(`{d.name}` AS STRING), CAST(NULL AS INT)")
+    parts.append("'dim_tempo', CAST(ano AS INT), CAST(NULL AS STRING), CAST(mes AS INT)")
+    stack = f"stack({len(parts)}, {', '.join(parts)}) AS (dimensao, codigo, nome, mes)"
+    return silver.selectExpr(stack).distinct()
+
+
+def split_dimension(keys: DataFrame, table: str) -> DataFrame:
+    """One dimension out of :func:`dimension_keys`."""
+    rows = keys.where(F.col("dimensao") == table)
+    if table == "dim_tempo":
+        return time_dimension(rows.select(F.col("codigo").alias("ano"), "mes"))
+    d = DIMENSION_BY_TABLE[table]
+    return rows.select(F.col("codigo").alias(d.key), F.col("nome").alias(d.label))
+
+
 def time_dimension(silver: DataFrame) -> DataFrame:
     """Distinct (ano, mes) with data_ref (1 January of ano) and semestre."""
     return (

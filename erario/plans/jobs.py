@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.config import run_time
 from erario.operators.cleaning import to_silver
-from erario.operators.star import code_dimension, fact_rows, time_dimension
+from erario.operators.star import code_dimension, dimension_keys, fact_rows, split_dimension
 from erario.schema import DIMENSIONS, FACT_COLUMNS
 from erario.sources import lake as lk
 from erario.sources.bronze import bronze_day, latest_day
@@ -65,18 +67,30 @@ def read_fact(spark: SparkSession, lake: Lake, fmt: str = "parquet") -> DataFram
 
 def write_dimensions(spark: SparkSession, silver: DataFrame, lake: Lake, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Full overwrite of the four code dimensions (skipping incomplete ones)
-    and of the time dimension, each sorted by its key and published."""
+    and of the time dimension, each sorted by its key and published.
+
+    All five come from one pass over silver (:func:`dimension_keys`); that
+    small distinct result is cached while the five tables are written.
+    """
+    tables = [d for d in DIMENSIONS if code_dimension(silver, d) is not None]  # warns on a skip
+    keys = dimension_keys(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    targets = [(d.table, [d.key]) for d in tables] + [("dim_tempo", ["ano", "mes"])]
+    try:
+        keys.count()  # one pass over silver fills the cache
+        # five small independent writes: run them as concurrent Spark jobs
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            written = [
+                pool.submit(lk.snapshot_overwrite, split_dimension(keys, table), lake.gold(table), fmt, key)
+                for table, key in targets
+            ]
+            for w in written:
+                w.result()
+    finally:
+        keys.unpersist()
     out: dict[str, DataFrame] = {}
-    for d in DIMENSIONS:
-        dim = code_dimension(silver, d)
-        if dim is None:
-            continue
-        lk.snapshot_overwrite(dim, lake.gold(d.table), fmt, sort_by=[d.key])
-        lk.publish(spark, GOLD_DB, d.table, lake.gold(d.table), lake.database_location(GOLD_DB), fmt)
-        out[d.table] = lk.read_table(spark, lake.gold(d.table), fmt)
-    lk.snapshot_overwrite(time_dimension(silver), lake.gold("dim_tempo"), fmt, sort_by=["ano", "mes"])
-    lk.publish(spark, GOLD_DB, "dim_tempo", lake.gold("dim_tempo"), lake.database_location(GOLD_DB), fmt)
-    out["dim_tempo"] = lk.read_table(spark, lake.gold("dim_tempo"), fmt)
+    for table, _ in targets:
+        lk.publish(spark, GOLD_DB, table, lake.gold(table), lake.database_location(GOLD_DB), fmt)
+        out[table] = lk.read_table(spark, lake.gold(table), fmt)
     return out
 
 
@@ -92,8 +106,8 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: Lake, loaded_at
                    fmt: str = "parquet") -> dict[str, DataFrame]:
     """Model silver as the star schema: five dimensions and the fact.
 
-    Each dimension reads two silver columns; the fact is a projection written
-    by month. Returns the written tables read back, keyed by table name
+    The dimensions come from one distinct pass over silver; the fact is a
+    projection written by month. Returns the written tables read back, keyed by table name
     (``ft_despesas`` for the fact, absent when it was skipped).
     """
     out = write_dimensions(spark, silver, lake, fmt)

@@ -84,22 +84,26 @@ def period_parse_failures(bronze: DataFrame) -> DataFrame:
 def column_quality_profile(silver: DataFrame, skip: Sequence[str] = ("dt_processamento",)) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every silver column.
 
-    One aggregation pass computes all counts; the one-row result is then
-    turned into one row per column.
+    One pass: silver is unpivoted into narrow (column, value as text) rows
+    and counted per pair with map-side combine, so only distinct values per
+    task are shuffled; a second, tiny aggregation folds the pairs into one
+    row per column. Text is exact for every silver type (decimals have a
+    fixed scale), so distinct texts are distinct values.
     """
     cols = [c for c in silver.columns if c not in skip]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = silver.agg(*aggs)
-    stack = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr("_rows", f"stack({len(cols)}, {stack}) as (coluna, _filled, distintos)")
-    return long.select(
+    values = silver.select([F.col(f"`{c}`").cast("string").alias(c) for c in cols]).unpivot([], cols, "coluna", "v")
+    per_value = values.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("coluna").agg(
+        F.sum("n").alias("linhas"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulos"),
+        F.count("v").alias("distintos"),
+    )
+    names = silver.sparkSession.createDataFrame([(c,) for c in cols], "coluna string")
+    return names.join(per_column, "coluna", "left").select(
         "coluna",
-        F.col("_rows").alias("linhas"),
-        (F.col("_rows") - F.col("_filled")).alias("nulos"),
-        "distintos",
+        F.coalesce(F.col("linhas"), F.lit(0)).cast("bigint").alias("linhas"),
+        F.coalesce(F.col("nulos"), F.lit(0)).cast("bigint").alias("nulos"),
+        F.coalesce(F.col("distintos"), F.lit(0)).cast("bigint").alias("distintos"),
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.periods import month_index, semester, valid_month
-from erario.operators.joins import bounded_broadcast
 from erario.plans.questions import rank_order
 from erario.schema import FACT_COLUMNS, MONEY_SUM
 
@@ -132,8 +131,9 @@ def top_units_per_agency(fact: DataFrame, year: int = 2025, k: int = 5) -> DataF
 def agency_share_of_year(fact: DataFrame) -> DataFrame:
     """Each agency's paid total, the year's total and its share."""
     yearly = fact.where(F.col("ano").isNotNull()).groupBy("ano", "id_orgao").agg(total("vl_pago_r", "total_pago"))
-    year_total = yearly.groupBy("ano").agg(F.sum("total_pago").cast(MONEY_SUM).alias("total_ano"))
-    return yearly.join(bounded_broadcast(year_total), on="ano").select(
+    # a window per year over the aggregated rows: one row per agency in it
+    with_year = yearly.withColumn("total_ano", F.sum("total_pago").over(Window.partitionBy("ano")).cast(MONEY_SUM))
+    return with_year.select(
         "ano", "id_orgao", "total_pago", "total_ano",
         _ratio(F.col("total_pago"), F.col("total_ano")).alias("participacao"),
     )
@@ -192,15 +192,17 @@ def posting_outliers(fact: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Postings paying more than mean + ``sigmas`` sample deviations of their
     (id_orgao, ano) group.
 
-    Group statistics are one small aggregate broadcast back to the rows (after
-    a size check), so a hot agency is never gathered into one task.
+    Group statistics are one small aggregate joined back to the rows; adaptive
+    execution broadcasts it from its measured size, so the rows are never
+    shuffled and a hot agency is never gathered into one task (a window over
+    the group would do exactly that).
     """
     rows = fact.where(F.col("id_orgao").isNotNull() & F.col("ano").isNotNull() & F.col("vl_pago_r").isNotNull())
     pago = F.col("vl_pago_r").cast("double")
     stats = rows.groupBy("id_orgao", "ano").agg(F.avg(pago).alias("media"), F.stddev_samp(pago).alias("desvio"))
     stats = stats.where(F.col("desvio").isNotNull())
     return (
-        rows.join(bounded_broadcast(stats), on=["id_orgao", "ano"])
+        rows.join(stats, on=["id_orgao", "ano"])
         .where(pago > F.col("media") + F.lit(sigmas) * F.col("desvio"))
         .select(*FACT_COLUMNS, "media", "desvio")
     )

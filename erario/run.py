@@ -65,9 +65,14 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full gold rebuild from silver over all days; returns the written fact."""
-    gold = jobs.silver_to_gold(spark, silver_all_days(spark, tables_dir), _lake(spark, "silver-to-gold"))
-    return gold[lk.FACT_TABLE]
+    """Full gold rebuild over all days; returns the written fact.
+
+    Bronze is cleaned once into the silver table; the dimensions and the fact
+    then read typed silver columns instead of cleaning bronze again.
+    """
+    lake = _lake(spark, "silver-to-gold")
+    silver = jobs.write_silver(spark, silver_all_days(spark, tables_dir), lake)
+    return jobs.silver_to_gold(spark, silver, lake)[lk.FACT_TABLE]
 
 
 def daily_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.names import staging_name
-from erario.operators.joins import bounded_broadcast
 from erario.schema import RAW_HEADERS
 
 INPUT_FOLDER = "entrada/"
@@ -119,12 +118,12 @@ def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None) ->
     Columns: the 27 staging names (text; empty fields as NULL, absent columns
     as NULL), ``load_timestamp`` and ``source_file_name`` (base name). Each
     line is joined to its file's header, a table with one row per file that
-    is broadcast when its size allows.
+    adaptive execution broadcasts when its measured size allows.
     """
     report = file_report(csv_lines).where(F.col("status") == "loaded").select("caminho")
     parsed = _parsed(csv_lines)
     headers = parsed.where(F.col("linha") == 1).select("caminho", F.transform("campos", staging_column).alias("nomes"))
-    headers = bounded_broadcast(headers.join(report, "caminho"))
+    headers = headers.join(report, "caminho")
     rows = parsed.where(F.col("linha") > 1).join(headers, "caminho")
     by_name = F.map_from_arrays(F.col("nomes"), F.col("campos"))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
