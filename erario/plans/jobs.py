@@ -25,8 +25,8 @@ from erario.sources.lake import GOLD_DB, SILVER_DB, SILVER_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
-# Writer tasks per fact month: a heavy month is written in parallel.
-FILES_PER_MONTH = 4
+# Writer tasks per fact month when spreading is asked for (None: no shuffle).
+FILES_PER_MONTH = None
 
 
 def write_silver(spark: SparkSession, silver: DataFrame, lake: Lake, fmt: str = "parquet") -> DataFrame:
@@ -95,7 +95,7 @@ def write_dimensions(spark: SparkSession, silver: DataFrame, lake: Lake, fmt: st
 
 
 def write_fact_months(spark: SparkSession, fact: DataFrame, lake: Lake, fmt: str = "parquet",
-                      files_per_month: int = FILES_PER_MONTH) -> DataFrame:
+                      files_per_month: int | None = FILES_PER_MONTH) -> DataFrame:
     """Replace the fact's months present in ``fact``, keep the others, publish."""
     lk.partition_overwrite(fact, lake.fact, ["ano", "mes"], fmt, files_per_month)
     lk.publish(spark, GOLD_DB, lk.FACT_TABLE, lake.fact, lake.database_location(GOLD_DB), fmt, partitioned=True)

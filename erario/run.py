@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from erario.config import new_lake, run_time
 from erario.operators.cleaning import to_silver
 from erario.operators.entities import resolve_units, unit_links
+from erario.operators.partitioning import spread_thin_input
 from erario.operators.star import code_dimension, star_join as star_join_op, time_dimension
 from erario.plans import answers, approx, jobs, quality, questions, reports, silver_reports
 from erario.schema import BRONZE_DAY_COLUMNS, DIMENSION_BY_TABLE
@@ -45,7 +46,7 @@ def _lake(spark: SparkSession, label: str) -> Lake:
 
 def silver_all_days(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
     """Silver rules over every extraction day of bronze (lazy, not written)."""
-    return to_silver(tables.bronze(spark, tables_dir), processed_at or run_time())
+    return to_silver(spread_thin_input(tables.bronze(spark, tables_dir)), processed_at or run_time())
 
 
 def _first_day(bronze: DataFrame, last: bool) -> dt.date:

@@ -132,23 +132,32 @@ def snapshot_overwrite(df: DataFrame, path: str, fmt: str = "parquet", sort_by:
     return aligned
 
 
+def _rebalanced(df: DataFrame, cols: Sequence[str], files_per_partition: int | None) -> DataFrame:
+    """Rows grouped for a partitioned write.
+
+    By default the ``rebalance`` hint shuffles rows by the partition columns
+    and lets adaptive execution split a heavy partition into chunks of the
+    advisory size and merge light ones, so files are neither tiny nor huge
+    and no task is handed a whole heavy month. ``files_per_partition`` asks
+    for a fixed spread instead: a deterministic hash of the row picks one of
+    that many writers, so a retried task re-creates the same files.
+    """
+    if files_per_partition:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        return df.repartition(*[F.col(c) for c in cols], spread)
+    return df.hint("rebalance", *cols)
+
+
 def partition_overwrite(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
-    files_per_partition: int = 4,
+    files_per_partition: int | None = None,
 ) -> None:
-    """Replace only the partitions present in ``df``; keep all others.
-
-    Rows are hash-partitioned on the partition columns plus a deterministic
-    spread key, so one heavy month is written by ``files_per_partition``
-    tasks instead of one, and each task writes few folders. The spread key is
-    a hash of the row, so a retried task re-creates exactly the same files.
-    """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, files_per_partition)))
+    """Replace only the partitions present in ``df``; keep all others."""
     (
-        df.repartition(*[F.col(c) for c in partition_cols], spread)
+        _rebalanced(df, partition_cols, files_per_partition)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -158,15 +167,14 @@ def partition_overwrite(
 
 
 def land_dated(df: DataFrame, root: str, day_cols: Sequence[str] = ("year", "month", "day"),
-               max_rows: int = BRONZE_BATCH_ROWS, replace_day: bool = False, files_per_day: int = 4) -> None:
+               max_rows: int = BRONZE_BATCH_ROWS, replace_day: bool = False,
+               files_per_day: int | None = None) -> None:
     """Land rows under ``year=/month=/day=`` folders in files of at most ``max_rows``.
 
     Appends by default: a second extract of the same day adds new files. With
     ``replace_day`` the days present are rewritten and other days are kept.
-    A day is spread over ``files_per_day`` writer tasks by a hash of the row.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, files_per_day)))
-    writer = df.repartition(*[F.col(c) for c in day_cols], spread).write.option("maxRecordsPerFile", max_rows)
+    writer = _rebalanced(df, day_cols, files_per_day).write.option("maxRecordsPerFile", max_rows)
     if replace_day:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
