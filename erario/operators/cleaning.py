@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.codes import parse_code
 from erario.functions.money import parse_brl
-from erario.functions.names import normalized_name, silver_name
+from erario.functions.names import normalized_name, silver_name, staging_name
 from erario.functions.periods import period_month, period_year
 from erario.schema import BRONZE_DAY_COLUMNS, PERIOD_COLUMN
 
@@ -104,3 +104,85 @@ def to_silver(bronze_rows: DataFrame, processed_at: dt.datetime | None = None) -
         names.append(name)
     _check_names(names, "silver names")
     return df.select(*out)
+
+
+# ---------------------------------------------------------------- single steps
+# The steps below are the pieces :func:`to_silver` fuses into one projection,
+# for callers that clean tables of other shapes.
+
+
+def staging_headers(df: DataFrame) -> DataFrame:
+    """Rename columns by the staging rule (spaces to '_', lower-case, strip);
+    accents and punctuation stay."""
+    names = [staging_name(c) for c in df.columns]
+    _check_names(names, "staging names")
+    return df.toDF(*names)
+
+
+def load_audit_columns(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Add ``load_timestamp`` (one instant) and ``source_file_name`` (base
+    name of the file each row was read from) to a file-based DataFrame."""
+    stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
+    return df.select("*", stamp.alias("load_timestamp"), F.col("_metadata.file_name").alias("source_file_name"))
+
+
+def staging_amount_to_double(df: DataFrame, column: str = "valor_empenhado") -> DataFrame:
+    """Opt-in staging conversion of one amount column to double: '.' dropped,
+    ',' as the decimal point; unreadable text becomes NULL. No-op when the
+    column is absent."""
+    if column not in df.columns:
+        return df
+    value = F.translate(F.col(f"`{column}`"), ",.", ".").try_cast("double")
+    return df.withColumn(column, value)
+
+
+def abbreviate_columns(df: DataFrame) -> DataFrame:
+    """Rename normalised columns to silver names (codigo/nome/valor shortened)."""
+    names = [silver_name(c) for c in df.columns]
+    _check_names(names, "silver names")
+    return df.toDF(*names)
+
+
+def period_split(df: DataFrame, column: str | None = None) -> DataFrame:
+    """Add integer ``ano`` and ``mes`` from the period column (found by
+    :func:`find_period_column` when not given), replacing same-named columns."""
+    source = column or find_period_column(df.columns)
+    period = F.col(f"`{source}`")
+    return df.withColumns({"ano": period_year(period), "mes": period_month(period)})
+
+
+def processing_timestamp(df: DataFrame, name: str = PROCESSING_COLUMN, now: dt.datetime | None = None) -> DataFrame:
+    """Stamp every row with one run time (``dt_processamento`` or ``dt_carga``)."""
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return df.withColumn(name, stamp)
+
+
+def parse_brl_amounts(df: DataFrame, prefix: str = "vl_") -> DataFrame:
+    """Every ``prefix`` text column read as Brazilian money, decimal(18,2);
+    columns that are already numeric are cast directly."""
+    cols = []
+    for f in df.schema.fields:
+        if not f.name.startswith(prefix):
+            cols.append(F.col(f"`{f.name}`"))
+        elif f.dataType.simpleString() == "string":
+            cols.append(parse_brl(F.col(f"`{f.name}`")).alias(f.name))
+        else:
+            cols.append(F.col(f"`{f.name}`").try_cast("decimal(18,2)").alias(f.name))
+    return df.select(*cols)
+
+
+def cast_code_columns(df: DataFrame, prefix: str = "cd_") -> DataFrame:
+    """Every ``prefix`` column as an integer code (NULL when not a code)."""
+    cols = [
+        parse_code(F.col(f"`{c}`").cast("string")).alias(c) if c.startswith(prefix) else F.col(f"`{c}`")
+        for c in df.columns
+    ]
+    return df.select(*cols)
+
+
+def typed_projection(df: DataFrame) -> DataFrame:
+    """Abbreviate names, then type vl_ and cd_ columns by their new names, in
+    one projection; other columns, the column order and the rows are kept."""
+    names = [silver_name(c) for c in df.columns]
+    _check_names(names, "silver names")
+    return df.select(*[typed_column(n, F.col(f"`{c}`")) for c, n in zip(df.columns, names)])

@@ -109,3 +109,33 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], how: str = "inner") -
         reference_date(F.col("ano")).alias("data_ref"),
         semester(F.col("mes")).alias("semestre"),
     )
+
+
+def dim_orgao(silver: DataFrame) -> DataFrame | None:
+    """Agency dimension: distinct (cd_orgao_superior, nm_orgao_superior)."""
+    return code_dimension(silver, "dim_orgao")
+
+
+def dim_gestao(silver: DataFrame) -> DataFrame | None:
+    """Management entity dimension: distinct (cd_gestao, nm_gestao)."""
+    return code_dimension(silver, "dim_gestao")
+
+
+def dim_unidade_gestora(silver: DataFrame) -> DataFrame | None:
+    """Managing unit dimension: distinct (cd_unidade_gestora, nm_unidade_gestora)."""
+    return code_dimension(silver, "dim_unidade_gestora")
+
+
+def dim_unidade_orcamentaria(silver: DataFrame) -> DataFrame | None:
+    """Budget unit dimension: distinct (cd_unidade_orcamentaria, nm_unidade_orcamentaria)."""
+    return code_dimension(silver, "dim_unidade_orcamentaria")
+
+
+def dim_tempo(silver: DataFrame) -> DataFrame:
+    """Time dimension: distinct (ano, mes) with data_ref and semestre."""
+    return time_dimension(silver)
+
+
+def ft_despesas(silver: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame | None:
+    """The fact rows of silver (see :func:`fact_rows`)."""
+    return fact_rows(silver, loaded_at)

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.money import format_brl as brl_text
 from erario.functions.text import ERROR_PREFIX, FOUND_PREFIX, NO_DATA_REPLY, answer_text, cells_text
 from erario.plans.questions import DEFAULT_ROW_LIMIT, default_row_limit
 
@@ -105,3 +106,28 @@ def question_answer(spark: SparkSession, sql: str, database: str | None = None)
     except (NotAQuery, AnalysisException) as e:
         return error_answer(spark, e)
     return query_answer(result)
+
+
+def format_brl(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Render the given columns as Brazilian money text.
+
+    Numeric columns are formatted exactly from their decimal value. Text
+    columns are read as numbers once commas are dropped; text that is not a
+    number is left unchanged.
+    """
+    types = dict(df.dtypes)
+    out = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        if c not in columns:
+            out.append(col)
+        elif types[c] == "string":
+            out.append(answer_text(col).alias(c))
+        else:
+            out.append(brl_text(col).alias(c))
+    return df.select(*out)
+
+
+def row_to_text(df: DataFrame) -> DataFrame:
+    """Each row as one line: cells joined by ' | ', NULL cells as empty text."""
+    return df.select(cells_text(*df.columns).alias("texto"))

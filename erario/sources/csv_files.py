@@ -42,3 +42,21 @@ def csv_folder_lines(spark: SparkSession, folder: str, recursive: bool = True) -
         (F.col("pos") + 1).cast("int").alias("linha"),
         F.encode(F.col("line"), _BYTE_TEXT).alias("conteudo"),
     )
+
+
+def csv_skip_bad_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the accepted CSV files under ``folder`` and the per-file report.
+
+    Files that break the rules (field counts, unknown columns) are reported
+    and left out whole; the other files still load.
+    """
+    from erario.sources.csv_lines import file_report, staging_rows
+
+    lines = csv_folder_lines(spark, folder)
+    return staging_rows(lines), file_report(lines)
+
+
+def csv_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every accepted ``*.csv`` directly in ``folder``, columns
+    aligned by name across files (absent columns as NULL)."""
+    return csv_skip_bad_files(spark, folder)[0]
