@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.config import business_today, run_time
 from erario.sources.bronze import day_parts
-from erario.sources.csv_lines import file_report, staging_rows
+from erario.sources.csv_lines import INPUT_FOLDER, file_report, staging_rows
 from erario.sources.lake import land_dated
 
 
@@ -30,7 +30,7 @@ def append_parquet(path: str) -> Callable[[DataFrame], None]:
 
 
 def csv_to_staging(lines: DataFrame, write: Callable[[DataFrame], None],
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+                   loaded_at: dt.datetime | None = None, input_folder: str = INPUT_FOLDER) -> DataFrame:
     """Load the accepted CSV files into staging; returns the file report.
 
     ``lines`` are the input area's lines (see
@@ -38,8 +38,8 @@ def csv_to_staging(lines: DataFrame, write: Callable[[DataFrame], None],
     staging rows, e.g. :func:`append_parquet` or a JDBC append. Rejected and
     ignored files are reported and left out; the others load whole.
     """
-    write(staging_rows(lines, loaded_at or run_time()))
-    return file_report(lines)
+    write(staging_rows(lines, loaded_at or run_time(), input_folder))
+    return file_report(lines, input_folder)
 
 
 def staging_to_bronze(staging: DataFrame, bronze_root: str, run_date: dt.date | str | None = None,

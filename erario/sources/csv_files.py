@@ -53,7 +53,8 @@ def csv_skip_bad_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     from erario.sources.csv_lines import file_report, staging_rows
 
     lines = csv_folder_lines(spark, folder)
-    return staging_rows(lines), file_report(lines)
+    area = folder.rstrip("/").rsplit("/", 1)[-1]
+    return staging_rows(lines, input_folder=area), file_report(lines, area)
 
 
 def csv_folder_scan(spark: SparkSession, folder: str) -> DataFrame:

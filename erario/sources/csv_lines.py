@@ -16,6 +16,7 @@ may order or omit columns freely.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 from erario.functions.names import staging_name
 from erario.schema import RAW_HEADERS
 
-INPUT_FOLDER = "entrada/"
+# Name of the input area: only CSV files directly inside it are taken.
+INPUT_FOLDER = "entrada"
 STAGING_NAMES = tuple(staging_name(h) for h in RAW_HEADERS)
 ENCODING = "ISO-8859-1"
 
 # ';' outside double quotes (an even number of quotes follows it).
 _FIELD_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_TAKEN_PATH = r"^entrada/[^/]*\.(?i:csv)$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -54,13 +55,19 @@ def staging_column(header: Column) -> Column:
     return F.regexp_replace(F.lower(F.replace(header, F.lit(" "), F.lit("_"))), _EDGE_SPACE, "")
 
 
+def taken_path(folder: str = INPUT_FOLDER) -> str:
+    """Pattern of the paths the load takes: ``<folder>/<name>.csv`` (any case)."""
+    return rf"^{re.escape(folder)}/[^/]*\.(?i:csv)\z"
+
+
 def _parsed(csv_lines: DataFrame) -> DataFrame:
     return csv_lines.select("caminho", "linha", split_fields(line_text(F.col("conteudo"))).alias("campos"))
 
 
-def file_report(csv_lines: DataFrame) -> DataFrame:
+def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataFrame:
     """Status of every file: ``loaded`` (with its data line count), ``ignored``
-    or ``rejected`` (with the reason)."""
+    or ``rejected`` (with the reason). Paths are relative to the input area's
+    parent, e.g. ``entrada/202503_gastos.csv``."""
     parsed = _parsed(csv_lines)
     files = csv_lines.select("caminho").distinct()
     headers = parsed.where(F.col("linha") == 1).select(
@@ -77,7 +84,7 @@ def file_report(csv_lines: DataFrame) -> DataFrame:
     )
     known = F.array(*[F.lit(n) for n in STAGING_NAMES])
     joined = files.join(headers, "caminho", "left").join(data, "caminho", "left")
-    taken = F.col("caminho").rlike(_TAKEN_PATH)
+    taken = F.col("caminho").rlike(taken_path(input_folder))
     width = F.size("nomes")
     unknown = F.filter("nomes", lambda n: ~F.array_contains(known, n))
     # a repeated header gets a suffix from the loader, so it is unknown too
@@ -92,7 +99,7 @@ def file_report(csv_lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("loaded"))
     )
     motivo = (
-        F.when(~taken, F.lit("not a .csv file directly in entrada/"))
+        F.when(~taken, F.lit(f"not a .csv file directly in {input_folder}/"))
         .when(F.col("nomes").isNull(), F.lit("no header line"))
         .when(F.size(unknown) > 0, F.concat(F.lit("unknown columns: "), F.array_join(unknown, ", ")))
         .when(repeated, F.lit("repeated column names"))
@@ -112,7 +119,8 @@ def file_report(csv_lines: DataFrame) -> DataFrame:
     )
 
 
-def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None,
+                 input_folder: str = INPUT_FOLDER) -> DataFrame:
     """Data lines of the loaded files as staging rows.
 
     Columns: the 27 staging names (text; empty fields as NULL, absent columns
@@ -120,7 +128,7 @@ def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None) ->
     line is joined to its file's header, a table with one row per file that
     adaptive execution broadcasts when its measured size allows.
     """
-    report = file_report(csv_lines).where(F.col("status") == "loaded").select("caminho")
+    report = file_report(csv_lines, input_folder).where(F.col("status") == "loaded").select("caminho")
     parsed = _parsed(csv_lines)
     headers = parsed.where(F.col("linha") == 1).select("caminho", F.transform("campos", staging_column).alias("nomes"))
     headers = headers.join(report, "caminho")

@@ -67,3 +67,15 @@ def test_csv_folder_to_silver(spark, scratch):
     assert paid == [Decimal("10.00"), Decimal("10.00"), Decimal("1234.56"), Decimal("1234.56")]
     assert {r["ano"] for r in silver.collect()} == {2025}
     assert lk.existing_schema(spark, lake.silver) is not None
+
+
+def test_csv_folder_scan_any_folder_name(spark, scratch):
+    from erario.sources.csv_files import csv_skip_bad_files
+
+    area = os.path.join(scratch, "ingest", uuid.uuid4().hex[:8], "despesas")
+    # made-up expenditure files for the test
+    _write(f"{area}/a.csv", f"{HEADER}\n2025/01;1;x;1,00\n")
+    _write(f"{area}/b.csv", f"{HEADER}\n2025/01;1;x\n")
+    rows, report = csv_skip_bad_files(spark, area)
+    assert {r["caminho"]: r["status"] for r in report.collect()} == {"despesas/a.csv": "loaded", "despesas/b.csv": "rejected"}
+    assert rows.count() == 1
