@@ -46,6 +46,7 @@ def reference_sql() -> dict[str, str]:
         "top_actions_in_year": q.TOP_ACTIONS_IN_YEAR_SQL,
         "spending_by_function": q.SPENDING_BY_FUNCTION_SQL,
         "economic_category_split": q.ECONOMIC_CATEGORY_SPLIT_SQL,
+        "spending_by_subordinate_agency": q.SPENDING_BY_SUBORDINATE_AGENCY_SQL,
         "agency_hierarchy_rollup": q.AGENCY_HIERARCHY_ROLLUP_SQL,
         "distinct_counts_by_agency": q.DISTINCT_COUNTS_BY_AGENCY_SQL,
         "unit_activity_span": q.UNIT_ACTIVITY_SPAN_SQL,

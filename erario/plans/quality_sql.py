@@ -139,6 +139,12 @@ SELECT ano, cd_funcao, {money_sum('vl_empenhado_r')} AS total_empenhado,
 FROM silver GROUP BY ano, cd_funcao
 """)
 
+SPENDING_BY_SUBORDINATE_AGENCY_SQL = with_silver(f"""
+SELECT ano, cd_orgao_superior, cd_orgao_subordinado, {money_sum('vl_empenhado_r')} AS total_empenhado,
+  {money_sum('vl_liquidado_r')} AS total_liquidado, {money_sum('vl_pago_r')} AS total_pago, count(*) AS linhas
+FROM silver GROUP BY ano, cd_orgao_superior, cd_orgao_subordinado
+""")
+
 ECONOMIC_CATEGORY_SPLIT_SQL = with_silver(f"""
 SELECT ano, cd_orgao_superior,
   {money_sum('CASE WHEN cd_categoria_economica = 3 THEN vl_pago_r END')} AS pago_corrente,

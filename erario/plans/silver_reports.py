@@ -42,6 +42,17 @@ def spending_by_program_action(bronze: DataFrame) -> DataFrame:
     )
 
 
+def spending_by_subordinate_agency(silver: DataFrame) -> DataFrame:
+    """Committed, verified, paid and rows per year, agency and subordinate
+    agency: the level below the agency, which the gold fact leaves out."""
+    return silver.groupBy("ano", "cd_orgao_superior", "cd_orgao_subordinado").agg(
+        total("vl_empenhado_r", "total_empenhado"),
+        total("vl_liquidado_r", "total_liquidado"),
+        total("vl_pago_r", "total_pago"),
+        F.count(F.lit(1)).alias("linhas"),
+    )
+
+
 def economic_category_split(silver: DataFrame) -> DataFrame:
     """Paid per (ano, agency) split into current (3) and capital (4) spending."""
     cat = F.col("cd_categoria_economica")

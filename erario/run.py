@@ -19,12 +19,12 @@ from erario.operators.cleaning import to_silver
 from erario.operators.entities import resolve_units, unit_links
 from erario.operators.partitioning import spread_thin_input
 from erario.operators.star import code_dimension, star_join as star_join_op, time_dimension
-from erario.plans import answers, approx, jobs, quality, questions, reports, silver_reports
+from erario.plans import answers, approx, ingestion, jobs, quality, questions, reports, silver_reports
 from erario.schema import BRONZE_DAY_COLUMNS, DIMENSION_BY_TABLE
 from erario.sources import csv_lines as csv
 from erario.sources import lake as lk
 from erario.sources import tables
-from erario.sources.bronze import bronze_day
+from erario.sources.bronze import bronze_day, bronze_schema, read_landed
 from erario.sources.lake import GOLD_DB, Lake
 
 DEFAULT_YEAR = 2025
@@ -150,6 +150,18 @@ def csv_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.read_table(spark, path)
 
 
+def staging_to_bronze(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The CSV input area loaded into staging, then landed in bronze as one
+    extraction day (today in the business time zone unless given); returns
+    the landed rows with their day columns."""
+    lake = _lake(spark, "landing")
+    staging_path = f"{lake.root}/staging/stg_governo_gastos"
+    ingestion.csv_to_staging(tables.csv_lines(spark, tables_dir), ingestion.append_parquet(staging_path), run_time())
+    staged = lk.read_table(spark, staging_path)
+    ingestion.staging_to_bronze(staged, lake.bronze, run_date)
+    return read_landed(spark, lake.bronze, bronze_schema(staged.columns + list(BRONZE_DAY_COLUMNS)))
+
+
 # ---------------------------------------------------------------- rules and inputs
 
 
@@ -366,6 +378,10 @@ def spending_by_program_action(spark: SparkSession, tables_dir: str) -> DataFram
     return silver_reports.spending_by_program_action(tables.bronze(spark, tables_dir))
 
 
+def spending_by_subordinate_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silver_reports.spending_by_subordinate_agency(silver_all_days(spark, tables_dir))
+
+
 def economic_category_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_reports.economic_category_split(silver_all_days(spark, tables_dir))
 

@@ -79,3 +79,12 @@ def test_csv_folder_scan_any_folder_name(spark, scratch):
     rows, report = csv_skip_bad_files(spark, area)
     assert {r["caminho"]: r["status"] for r in report.collect()} == {"despesas/a.csv": "loaded", "despesas/b.csv": "rejected"}
     assert rows.count() == 1
+
+
+def test_staging_to_bronze_lands_the_loaded_files(spark, sf001):
+    from erario import run
+
+    landed = run.staging_to_bronze(spark, sf001, run_date="2026-01-15")
+    loaded = run.csv_file_report(spark, sf001).where(F.col("status") == "loaded").agg(F.sum("linhas")).first()[0]
+    assert landed.count() == loaded
+    assert landed.select("year", "month", "day").distinct().collect() == [("2026", "01", "15")]

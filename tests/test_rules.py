@@ -200,3 +200,14 @@ def test_to_silver_types_and_order(spark):
     )
     assert (got[1]["cd_orgao_superior"], got[1]["vl_pago_r"], got[1]["nm_orgao_superior"]) == (None, None, None)
     assert got[0]["dt_processamento"] == got[1]["dt_processamento"]
+
+
+def test_duplicate_row_groups_null_versus_empty(spark):
+    from erario.plans.quality import duplicate_row_groups
+
+    # made-up bronze rows: a NULL and an empty text must not count as equal
+    schema = "a string, source_file_name string, load_timestamp timestamp, year string, month string, day string"
+    ts = dt.datetime(2025, 1, 1)
+    rows = [("x", "f", ts, "2025", "01", "02")] * 3 + [(None, "f", ts, "2025", "01", "02"), ("", "f", ts, "2025", "01", "02")]
+    got = [tuple(r) for r in duplicate_row_groups(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("f", ts, "2025", "01", "02", 1, 2)]
