@@ -28,8 +28,21 @@ from erario.sources.bronze import bronze_day, bronze_schema, read_landed
 from erario.sources.lake import GOLD_DB, Lake
 
 DEFAULT_YEAR = 2025
-# The question behind the ready-made chat answer: total paid in 2025.
-SAMPLE_QUESTION_SQL = "SELECT sum(vl_pago_r) AS total_pago FROM ft_despesas WHERE ano = 2025"
+# Typical spending questions and the read-only SQL that answers each over gold.
+SAMPLE_QUESTIONS = {
+    "Qual foi o total pago em 2025?": "SELECT sum(vl_pago_r) AS total_pago FROM ft_despesas WHERE ano = 2025",
+    "Qual órgão mais pagou em 2025?": (
+        "SELECT d.nome_orgao, sum(f.vl_pago_r) AS total_pago FROM ft_despesas f "
+        "JOIN (SELECT id_orgao, max(nome_orgao) AS nome_orgao FROM dim_orgao GROUP BY id_orgao) d "
+        "ON f.id_orgao = d.id_orgao WHERE f.ano = 2025 GROUP BY d.nome_orgao "
+        "ORDER BY total_pago DESC, d.nome_orgao LIMIT 10"
+    ),
+    "Quais foram as despesas de janeiro?": (
+        "SELECT ano, mes, id_orgao, vl_pago_r FROM ft_despesas WHERE mes = 1 "
+        "ORDER BY ano, id_orgao, vl_pago_r LIMIT 100"
+    ),
+    "Quanto foi empenhado em novembro?": "SELECT sum(vl_empenhado_r) AS total_empenhado FROM ft_despesas WHERE mes = 11",
+}
 # A typical ad hoc query over gold: paid per agency and year, with names.
 SAMPLE_GOLD_SQL = """
 SELECT f.ano, f.id_orgao, d.nome_orgao, sum(f.vl_pago_r) AS total_pago, count(*) AS linhas
@@ -234,9 +247,15 @@ def gold_sql(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_GOLD_SQL) -
     return answers.gold_sql(spark, sql)
 
 
-def question_answer(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_QUESTION_SQL) -> DataFrame:
+def question_answer(spark: SparkSession, tables_dir: str, questions_sql: dict[str, str] | None = None) -> DataFrame:
+    """The chat reply to each question (pergunta, resposta), each answered by
+    running its read-only SQL over the gold tables."""
     answers.register_gold_views(tables.gold_tables(spark, tables_dir))
-    return answers.question_answer(spark, sql)
+    out = None
+    for question, sql in (questions_sql or SAMPLE_QUESTIONS).items():
+        reply = answers.question_answer(spark, sql).select(F.lit(question).alias("pergunta"), "resposta")
+        out = reply if out is None else out.unionByName(reply)
+    return out
 
 
 def default_row_limit(spark: SparkSession, tables_dir: str) -> DataFrame:

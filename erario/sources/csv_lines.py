@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.names import staging_name
+from erario.operators.partitioning import spread_thin_input
 from erario.schema import RAW_HEADERS
 
 # Name of the input area: only CSV files directly inside it are taken.
@@ -40,14 +41,18 @@ def line_text(content: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line, quote-aware, with quotes removed ("" -> ")."""
-    raw = F.split(text, _FIELD_SEPARATOR, -1)
-    return F.transform(
-        raw,
+    """Fields of one CSV line, quote-aware, with quotes removed ("" -> ").
+
+    Lines without a quote character, nearly all of them, take a plain split;
+    only quoted lines pay for the quote-aware pattern.
+    """
+    quoted = F.transform(
+        F.split(text, _FIELD_SEPARATOR, -1),
         lambda f: F.when(
             f.rlike(r'^"(?s:.*)"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(f),
     )
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ";", -1))
 
 
 def staging_column(header: Column) -> Column:
@@ -61,6 +66,7 @@ def taken_path(folder: str = INPUT_FOLDER) -> str:
 
 
 def _parsed(csv_lines: DataFrame) -> DataFrame:
+    csv_lines = spread_thin_input(csv_lines)
     return csv_lines.select("caminho", "linha", split_fields(line_text(F.col("conteudo"))).alias("campos"))
 
 
