@@ -127,3 +127,19 @@ def test_daily_refresh_replaces_only_the_days_months(spark, sf0001, lake):
     # rerun: same rows, load time aside
     again = jobs.daily_batch_refresh(spark, bronze, lake, existing_fact=existing)
     assert as_multiset(again.select(*no_stamp).collect()) == first
+
+
+def test_daily_refresh_after_a_stop_matches_a_clean_run(spark, sf0001, scratch):
+    bronze = tables.bronze(spark, sf0001)
+    existing = tables.gold_fact(spark, sf0001)
+    no_stamp = [c for c in FACT_COLUMNS if c != "dt_carga"]
+    clean = jobs.daily_batch_refresh(spark, bronze, Lake(os.path.join(scratch, "jobs", uuid.uuid4().hex[:8])),
+                                     existing_fact=existing)
+    expected = as_multiset(clean.select(*no_stamp).collect())
+    # a run that stopped after seeding the fact and writing silver and the dimensions
+    lake = Lake(os.path.join(scratch, "jobs", uuid.uuid4().hex[:8]))
+    jobs.bootstrap_fact(spark, existing, lake)
+    silver = jobs.bronze_to_silver(spark, bronze, lake)
+    jobs.write_dimensions(spark, silver, lake)
+    resumed = jobs.daily_batch_refresh(spark, bronze, lake, existing_fact=existing)
+    assert as_multiset(resumed.select(*no_stamp).collect()) == expected

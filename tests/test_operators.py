@@ -7,7 +7,6 @@ import os
 import uuid
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.operators import cleaning, star
@@ -83,4 +82,3 @@ def test_format_brl_columns_and_row_text(spark):
     assert tuple(row) == ("R$ 1.234.567,89", "R$ 42,00", "Saúde", None)
     assert answers.row_to_text(df).first()[0] == "1234567.89 | 42 | Saúde | "
     assert answers.format_brl(df, ["a"]).schema["b"].dataType == df.schema["b"].dataType
-    assert F is not None
