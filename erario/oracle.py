@@ -32,6 +32,7 @@ def reference_sql() -> dict[str, str]:
         "star_join": r.STAR_JOIN_SQL,
         "format_brl": r.FORMAT_BRL_SQL,
         "row_to_text": r.ROW_TO_TEXT_SQL,
+        "fact_month_freshness": r.FACT_MONTH_FRESHNESS_SQL,
         "parse_brl_amounts": q.PARSE_BRL_AMOUNTS_SQL,
         "cast_code_columns": q.CAST_CODE_COLUMNS_SQL,
         "period_split": q.PERIOD_SPLIT_SQL,

@@ -239,3 +239,14 @@ def paid_forecast_by_agency(fact: DataFrame, first_year: int = 2023, years: int
         slope.alias("inclinacao"),
         (intercept + F.lit(float(n)) * slope).alias("previsao"),
     )
+
+
+def fact_month_freshness(fact: DataFrame) -> DataFrame:
+    """Per fact month: rows, distinct load times, the last load and the paid
+    total, to see which months were restated and when."""
+    return fact.groupBy("ano", "mes").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_distinct("dt_carga").alias("cargas"),
+        F.max("dt_carga").alias("ultima_carga"),
+        total("vl_pago_r", "total_pago"),
+    )

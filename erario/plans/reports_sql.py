@@ -264,3 +264,9 @@ SELECT concat_ws(' | ', {', '.join(f"coalesce(CAST({c.strip()} AS VARCHAR), '')"
   AS texto
 FROM {FACT}
 """
+
+FACT_MONTH_FRESHNESS_SQL = f"""
+SELECT ano, mes, count(*) AS linhas, count(DISTINCT dt_carga) AS cargas, max(dt_carga) AS ultima_carga,
+  {money_sum('vl_pago_r')} AS total_pago
+FROM {FACT} GROUP BY ano, mes
+"""

@@ -362,6 +362,10 @@ def unpaid_verified_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unpaid_verified_by_unit(tables.gold_fact(spark, tables_dir))
 
 
+def fact_month_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fact_month_freshness(tables.gold_fact(spark, tables_dir))
+
+
 def posting_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.posting_outliers(tables.gold_fact(spark, tables_dir))
 
