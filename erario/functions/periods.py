@@ -28,9 +28,12 @@ def semester(month: Column) -> Column:
     return F.when(month > 6, F.lit(2)).when(month <= 6, F.lit(1))
 
 
-def reference_date(year: Column) -> Column:
-    """1 January of the year (NULL outside the calendar's years 1 to 9999)."""
-    return F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
+def reference_date(year: Column, month: Column | None = None) -> Column:
+    """1 January of the year (NULL outside the calendar's years 1 to 9999);
+    with ``month``, the first day of that month (NULL unless it is 1 to 12)."""
+    if month is None:
+        return F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
+    return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
 def valid_month(month: Column) -> Column:

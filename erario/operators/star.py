@@ -59,12 +59,17 @@ def split_dimension(keys: DataFrame, table: str) -> DataFrame:
     return rows.select(F.col("codigo").alias(d.key), F.col("nome").alias(d.label))
 
 
-def time_dimension(silver: DataFrame) -> DataFrame:
-    """Distinct (ano, mes) with data_ref (1 January of ano) and semestre."""
+def time_dimension(silver: DataFrame, month_start: bool = False) -> DataFrame:
+    """Distinct (ano, mes) with data_ref and semestre.
+
+    ``data_ref`` is 1 January of ano, whatever the month, as the published
+    model defines it; ``month_start`` makes it the first day of the month.
+    """
+    ref = reference_date(F.col("ano"), F.col("mes") if month_start else None)
     return (
         silver.select("ano", "mes")
         .distinct()
-        .select("ano", "mes", reference_date(F.col("ano")).alias("data_ref"), semester(F.col("mes")).alias("semestre"))
+        .select("ano", "mes", ref.alias("data_ref"), semester(F.col("mes")).alias("semestre"))
     )
 
 

@@ -211,3 +211,11 @@ def test_duplicate_row_groups_null_versus_empty(spark):
     rows = [("x", "f", ts, "2025", "01", "02")] * 3 + [(None, "f", ts, "2025", "01", "02"), ("", "f", ts, "2025", "01", "02")]
     got = [tuple(r) for r in duplicate_row_groups(spark.createDataFrame(rows, schema)).collect()]
     assert got == [("f", ts, "2025", "01", "02", 1, 2)]
+
+
+def test_time_dimension_month_start(spark):
+    from erario.operators.star import time_dimension
+
+    silver = spark.createDataFrame([(2025, 7), (2025, 13), (None, 2)], "ano int, mes int")
+    got = sorted((tuple(r) for r in time_dimension(silver, month_start=True).collect()), key=repr)
+    assert got == sorted([(2025, 7, dt.date(2025, 7, 1), 2), (2025, 13, None, 2), (None, 2, None, 1)], key=repr)
