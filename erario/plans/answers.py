@@ -62,7 +62,9 @@ def gold_sql(spark: SparkSession, sql: str, database: str | None = None,
     """Run one checked read-only query and return its rows.
 
     ``database`` becomes the default database while the query is analysed,
-    and the caller's is restored afterwards. ``limit`` optionally caps rows.
+    and the caller's is restored afterwards; session views registered by
+    :func:`register_gold_views` take precedence over its tables of the same
+    name. ``limit`` optionally caps rows.
     """
     text = check_read_only(spark, sql)
     previous = spark.catalog.currentDatabase()

@@ -101,3 +101,31 @@ def test_top_agencies_keeps_agencies_without_names(spark):
         (3, 3, None, None),
         (4, None, None, Decimal("99.00")),
     ]
+
+
+def test_gold_sql_over_the_published_catalog(spark, sf0001, scratch):
+    import os
+    import uuid
+
+    from erario.plans import jobs
+    from erario.sources.lake import Lake
+
+    # session views of the same names would take precedence over the catalog
+    for name in ("ft_despesas", "dim_orgao", "dim_gestao", "dim_unidade_gestora", "dim_unidade_orcamentaria"):
+        spark.catalog.dropTempView(name)
+    lake = Lake(os.path.join(scratch, "catalog", uuid.uuid4().hex[:8]))
+    silver = jobs.write_silver(spark, run.silver_all_days(spark, sf0001), lake)
+    gold = jobs.silver_to_gold(spark, silver, lake)
+    before = spark.catalog.currentDatabase()
+    n = answers.gold_sql(spark, "SELECT count(*) AS n FROM ft_despesas", database="gold_db").first()["n"]
+    assert n == gold["ft_despesas"].count() == silver.count()
+    assert spark.catalog.currentDatabase() == before
+    joined = answers.gold_sql(
+        spark,
+        "SELECT t.semestre, count(*) AS n FROM ft_despesas f JOIN dim_tempo t ON f.ano = t.ano AND f.mes = t.mes "
+        "GROUP BY t.semestre",
+        database="gold_db",
+    )
+    assert sum(r["n"] for r in joined.collect()) == silver.where("ano IS NOT NULL AND mes IS NOT NULL").count()
+    reply = answers.question_answer(spark, "SELECT sum(vl_pago_r) FROM ft_despesas WHERE ano = 2025", database="gold_db")
+    assert reply.first()["resposta"].startswith(FOUND_PREFIX + "R$ ")
