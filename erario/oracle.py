@@ -33,6 +33,7 @@ def reference_sql() -> dict[str, str]:
         "format_brl": r.FORMAT_BRL_SQL,
         "row_to_text": r.ROW_TO_TEXT_SQL,
         "fact_month_freshness": r.FACT_MONTH_FRESHNESS_SQL,
+        "query_answer": r.QUERY_ANSWER_SQL,
         "parse_brl_amounts": q.PARSE_BRL_AMOUNTS_SQL,
         "cast_code_columns": q.CAST_CODE_COLUMNS_SQL,
         "period_split": q.PERIOD_SPLIT_SQL,

@@ -270,3 +270,42 @@ SELECT ano, mes, count(*) AS linhas, count(DISTINCT dt_carga) AS cargas, max(dt_
   {money_sum('vl_pago_r')} AS total_pago
 FROM {FACT} GROUP BY ano, mes
 """
+
+
+def _top_agencies_of(year: int) -> str:
+    return f"""
+  SELECT row_number() OVER (ORDER BY id_orgao IS NULL, total_pago IS NULL, total_pago DESC, id_orgao) AS posicao,
+    id_orgao, total_pago
+  FROM (SELECT id_orgao, {money_sum('vl_pago_r')} AS total_pago FROM {FACT} WHERE ano = {year} GROUP BY id_orgao)
+"""
+
+
+def _money_text(v: str) -> str:
+    """'R$ ', sign, integer part grouped by '.', ',' and two decimals."""
+    return (
+        f"'R$ ' || CASE WHEN {v} < 0 THEN '-' ELSE '' END"
+        f" || replace(format('{{:,}}', CAST(trunc(abs({v})) AS HUGEINT)), ',', '.')"
+        f" || ',' || lpad(CAST(CAST(abs({v}) * 100 AS HUGEINT) % 100 AS VARCHAR), 2, '0')"
+    )
+
+
+# The chat replies for the first row of three results of the top-agencies
+# question: two cells (never a number), one cell (money), and no rows.
+QUERY_ANSWER_SQL = f"""
+WITH top AS ({_top_agencies_of(2025)}), empty AS ({_top_agencies_of(1990)}),
+first AS (SELECT * FROM top WHERE posicao = 1)
+SELECT 'dois' AS caso,
+  CASE WHEN (SELECT count(*) FROM first) = 0 THEN 'ℹ️ A consulta não retornou dados'
+    ELSE '✅ Resultado encontrado: ' || (SELECT coalesce(CAST(id_orgao AS VARCHAR), '') || ' | '
+      || coalesce(CAST(total_pago AS VARCHAR), '') FROM first) END AS resposta
+UNION ALL
+SELECT 'um',
+  CASE WHEN (SELECT count(*) FROM first) = 0 THEN 'ℹ️ A consulta não retornou dados'
+    ELSE '✅ Resultado encontrado: ' || (SELECT CASE WHEN total_pago IS NULL THEN '' ELSE {_money_text('total_pago')} END
+      FROM first) END
+UNION ALL
+SELECT 'vazio',
+  CASE WHEN (SELECT count(*) FROM empty) = 0 THEN 'ℹ️ A consulta não retornou dados'
+    ELSE '✅ Resultado encontrado: ' || (SELECT coalesce(CAST(id_orgao AS VARCHAR), '') || ' | '
+      || coalesce(CAST(total_pago AS VARCHAR), '') FROM empty WHERE posicao = 1) END
+"""
