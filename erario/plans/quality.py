@@ -145,16 +145,24 @@ def duplicate_row_groups(bronze: DataFrame) -> DataFrame:
     )
 
 
-def late_postings(bronze: DataFrame, limite: int = 3) -> DataFrame:
-    """Postings landed more than ``limite`` months after their period."""
+def late_rows(bronze: DataFrame, limite: int = 3) -> DataFrame:
+    """Each posting landed more than ``limite`` months after its period, with
+    its load, extraction day, period and delay (a row-wise filter, so it also
+    runs on a stream)."""
     ano = period_year(F.col(PERIOD_COLUMN))
     mes = period_month(F.col(PERIOD_COLUMN))
     landed = F.col("year").try_cast("int") * 12 + F.col("month").try_cast("int")
     rows = bronze.select("source_file_name", "load_timestamp", *BRONZE_DAY_COLUMNS, ano.alias("ano"), mes.alias("mes"))
     rows = rows.where(F.col("ano").isNotNull() & valid_month(F.col("mes")))
     rows = rows.withColumn("atraso_meses", (landed - (F.col("ano") * 12 + F.col("mes"))).cast("int"))
+    return rows.where(F.col("atraso_meses") > limite)
+
+
+def late_postings(bronze: DataFrame, limite: int = 3) -> DataFrame:
+    """Postings landed more than ``limite`` months after their period,
+    counted per file load, extraction day and period."""
     return (
-        rows.where(F.col("atraso_meses") > limite)
+        late_rows(bronze, limite)
         .groupBy("source_file_name", "load_timestamp", *BRONZE_DAY_COLUMNS, "ano", "mes", "atraso_meses")
         .agg(F.count(F.lit(1)).alias("linhas"))
     )

@@ -9,8 +9,11 @@
   changed into a changelog table partitioned by batch id, overwriting that
   batch's partition so a replayed batch never adds rows twice;
   :func:`current_monthly_totals` reads the latest version of each group.
+* :func:`start_late_postings_stream` appends every posting that lands more
+  than three months after its period to a late-postings table, with no
+  state.
 
-Both take the bronze root written by
+All take the bronze root written by
 :func:`erario.sources.lake.land_dated` (``year=/month=/day=`` folders).
 """
 
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.operators.cleaning import to_silver
+from erario.plans.quality import late_rows
 from erario.sources import lake as lk
 from erario.sources.lake import SILVER_DB, SILVER_TABLE, Lake
 
@@ -64,6 +68,28 @@ def publish_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.silver)
 
 
+def start_late_postings_stream(spark: SparkSession, bronze_root: str, schema: T.StructType, lake: Lake,
+                               limite: int = 3, max_files_per_trigger: int | None = None,
+                               available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Append every posting that lands more than ``limite`` months after its
+    period to the late-postings table, exactly once (file sink), as bronze
+    days arrive. Row-wise, so the stream keeps no state."""
+    rows = bronze_stream(spark, bronze_root, schema, max_files_per_trigger)
+    writer = (
+        late_rows(rows, limite)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", lake.gold("lancamentos_atrasados"))
+        .option("checkpointLocation", lake.state("late_postings"))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_late_postings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The committed rows of the late-postings table."""
+    return spark.read.parquet(lake.gold("lancamentos_atrasados"))
+
+
 def monthly_totals(silver: DataFrame) -> DataFrame:
     """Committed, paid and rows per (ano, mes, agency): exact sums."""
     return silver.groupBy(*TOTAL_KEYS).agg(
