@@ -33,7 +33,7 @@ def test_streams_resume_after_a_stop(spark, scratch):
     expected_rows = first + late
     for wave in (first, late):
         land_dated(spark.createDataFrame(wave, schema), lake.bronze)
-        for start in (ss.start_silver_stream, ss.start_monthly_totals_stream):
+        for start in (ss.start_silver_stream, ss.start_monthly_totals_stream, ss.start_late_postings_stream):
             q = start(spark, lake.bronze, schema, lake, max_files_per_trigger=1)
             q.awaitTermination()
             q.stop()
@@ -51,3 +51,5 @@ def test_streams_resume_after_a_stop(spark, scratch):
         (2025, 3, 26000, Decimal("20.00"), None, 2),
         (2024, 12, 26000, Decimal("10.00"), Decimal("1000.00"), 1),
     ])
+    late = [(r["ano"], r["mes"], r["year"], r["month"], r["atraso_meses"]) for r in ss.read_late_postings(spark, lake).collect()]
+    assert late == [(2024, 12, "2025", "04", 4)]
