@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from erario.config import run_time
 from erario.operators.cleaning import to_silver
 from erario.operators.star import code_dimension, dimension_keys, fact_rows, split_dimension
-from erario.schema import DIMENSIONS, FACT_COLUMNS
+from erario.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from erario.sources import lake as lk
 from erario.sources.bronze import bronze_day, latest_day
 from erario.sources.lake import GOLD_DB, SILVER_DB, SILVER_TABLE, Lake
@@ -138,6 +138,11 @@ def daily_batch_refresh(spark: SparkSession, bronze: DataFrame, lake: Lake, run_
     aside. Without rows for the day nothing is written and the current fact
     is returned.
     """
+    if run_date is None:
+        run_date = latest_day(bronze)
+    if run_date is None or bronze_day(bronze, run_date).isEmpty():
+        log.warning("No bronze rows for %s: nothing written", run_date)
+        return _current_fact(spark, lake, existing_fact, fmt)
     if existing_fact is not None:
         bootstrap_fact(spark, existing_fact, lake, fmt)
     now = run_time()
@@ -151,6 +156,16 @@ def daily_batch_refresh(spark: SparkSession, bronze: DataFrame, lake: Lake, run_
     return write_fact_months(spark, fact, lake, fmt)
 
 
+def _current_fact(spark: SparkSession, lake: Lake, existing_fact: DataFrame | None, fmt: str) -> DataFrame:
+    """The lake's fact when it holds one, else the existing fact as given
+    (an empty fact when there is neither)."""
+    if lk.committed(spark, lake.fact):
+        return read_fact(spark, lake, fmt)
+    if existing_fact is not None:
+        return existing_fact.select(*FACT_COLUMNS)
+    return spark.createDataFrame([], FACT_SCHEMA)
+
+
 def snapshot_replace(spark: SparkSession, first: DataFrame, second: DataFrame, path: str,
                      fmt: str = "parquet") -> DataFrame:
     """Write ``first`` as a table, then overwrite it with ``second``.

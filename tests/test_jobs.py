@@ -143,3 +143,16 @@ def test_daily_refresh_after_a_stop_matches_a_clean_run(spark, sf0001, scratch):
     jobs.write_dimensions(spark, silver, lake)
     resumed = jobs.daily_batch_refresh(spark, bronze, lake, existing_fact=existing)
     assert as_multiset(resumed.select(*no_stamp).collect()) == expected
+
+
+def test_daily_refresh_without_the_day_writes_nothing(spark, sf0001, lake):
+    bronze = tables.bronze(spark, sf0001)
+    existing = tables.gold_fact(spark, sf0001)
+    out = jobs.daily_batch_refresh(spark, bronze, lake, run_date="1999-01-01", existing_fact=existing)
+    assert out.count() == existing.count()
+    assert not lk.path_exists(spark, lake.root)
+
+
+def test_daily_refresh_with_nothing_gives_an_empty_fact(spark, sf0001, lake):
+    out = jobs.daily_batch_refresh(spark, tables.bronze(spark, sf0001), lake, run_date="1999-01-01")
+    assert out.columns == list(FACT_COLUMNS) and out.count() == 0
