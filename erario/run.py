@@ -127,22 +127,27 @@ def _write_dimension(spark: SparkSession, tables_dir: str, table: str) -> DataFr
 
 
 def dim_orgao(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agency dimension from silver over all days, written sorted by id and published."""
     return _write_dimension(spark, tables_dir, "dim_orgao")
 
 
 def dim_gestao(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Management entity dimension from silver over all days, written sorted by id and published."""
     return _write_dimension(spark, tables_dir, "dim_gestao")
 
 
 def dim_unidade_gestora(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managing unit dimension from silver over all days, written sorted by id and published."""
     return _write_dimension(spark, tables_dir, "dim_unidade_gestora")
 
 
 def dim_unidade_orcamentaria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget unit dimension from silver over all days, written sorted by id and published."""
     return _write_dimension(spark, tables_dir, "dim_unidade_orcamentaria")
 
 
 def dim_tempo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time dimension (ano, mes, data_ref, semestre) from silver over all days, written and published."""
     return _write_dimension(spark, tables_dir, "dim_tempo")
 
 
@@ -179,63 +184,82 @@ def staging_to_bronze(spark: SparkSession, tables_dir: str, run_date: str | None
 
 
 def column_name_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw header and its staging, normalised and silver names."""
     return quality.column_name_rules(tables.csv_lines(spark, tables_dir))
 
 
 def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every file: ``loaded`` (with its data line count), ``ignored`` or ``rejected`` (with the
+    reason). Paths are relative to the input area's parent, e.g. ``entrada/202503_gastos.csv``."""
     return csv.file_report(tables.csv_lines(spark, tables_dir))
 
 
 def parse_brl_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct amount text of bronze and the decimal silver gives it."""
     return quality.parse_brl_amounts(tables.bronze(spark, tables_dir))
 
 
 def cast_code_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct code text of bronze and the integer code silver gives it."""
     return quality.cast_code_columns(tables.bronze(spark, tables_dir))
 
 
 def period_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct period text and the (ano, mes) silver takes from it."""
     return quality.period_split(tables.bronze(spark, tables_dir))
 
 
 def bronze_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files, loads and load-time range of each extraction day."""
     return quality.bronze_day_summary(tables.bronze(spark, tables_dir))
 
 
 def code_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code texts that give no integer code, per column, with their row counts."""
     return quality.code_parse_failures(tables.bronze(spark, tables_dir))
 
 
 def period_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period texts with no valid year and month (1..12), with row counts."""
     return quality.period_parse_failures(tables.bronze(spark, tables_dir))
 
 
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of every silver column."""
     return quality.column_quality_profile(silver_all_days(spark, tables_dir))
 
 
 def reload_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files loaded more than once (more than one distinct load time)."""
     return quality.reload_duplicate_files(tables.bronze(spark, tables_dir))
 
 
 def duplicate_row_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file load and extraction day: how many row values repeat, and the extra rows they add. Rows are
+    equal when every column is (NULL = NULL)."""
     return quality.duplicate_row_groups(tables.bronze(spark, tables_dir))
 
 
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings landed more than ``limite`` months after their period, counted per file load, extraction
+    day and period."""
     return quality.late_postings(tables.bronze(spark, tables_dir))
 
 
 def code_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with more than one distinct name, per dimension, names sorted."""
     return quality.code_name_conflicts(silver_all_days(spark, tables_dir))
 
 
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact ids missing from their dimension, with rows and paid total."""
     gold = tables.gold_tables(spark, tables_dir)
     return quality.orphan_fact_keys(gold.pop(lk.FACT_TABLE), gold)
 
 
 def unit_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per linked code: its group (the least code of its component in the code-name graph) and the number
+    of codes in that group."""
     return resolve_units(unit_links(tables.bronze(spark, tables_dir)))
 
 
@@ -243,6 +267,7 @@ def unit_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_sql(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_GOLD_SQL) -> DataFrame:
+    """Run one checked read-only query and return its rows."""
     answers.register_gold_views(tables.gold_tables(spark, tables_dir))
     return answers.gold_sql(spark, sql)
 
@@ -259,37 +284,45 @@ def question_answer(spark: SparkSession, tables_dir: str, questions_sql: dict[st
 
 
 def default_row_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cap a result at ``n`` rows (100 by default); ``'all'`` or None keeps all."""
     return questions.default_row_limit(tables.gold_fact(spark, tables_dir))
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with each dimension's name, data_ref and semestre."""
     gold = tables.gold_tables(spark, tables_dir)
     return star_join_op(gold.pop(lk.FACT_TABLE), gold)
 
 
 def total_paid_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the total paid in ``year`` (NULL when nothing matches)."""
     return questions.total_paid_in_year(tables.gold_fact(spark, tables_dir), DEFAULT_YEAR)
 
 
 def top_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` agencies that paid most in ``year``, with posicao and a name."""
     return questions.top_agencies(
         tables.gold_fact(spark, tables_dir), tables.gold_dimension(spark, tables_dir, "dim_orgao"), DEFAULT_YEAR
     )
 
 
 def month_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of one month ordered by every column (NULLs first), capped."""
     return questions.month_expenses(tables.gold_fact(spark, tables_dir), month=1)
 
 
 def committed_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the total committed in ``month`` (of ``year`` when given)."""
     return questions.committed_in_month(tables.gold_fact(spark, tables_dir), month=11)
 
 
 def format_brl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct amount of the fact rendered as Brazilian money text."""
     return quality.format_brl_values(tables.gold_fact(spark, tables_dir))
 
 
 def row_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact's rows as text lines, without the load timestamp."""
     return quality.fact_rows_as_text(tables.gold_fact(spark, tables_dir))
 
 
@@ -315,78 +348,99 @@ def query_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_totals_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every measure's total and the row count per (ano, mes, id_orgao)."""
     return reports.monthly_totals_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def execution_rates_by_agency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, verified and paid per (ano, id_orgao) and the two rates."""
     return reports.execution_rates_by_agency_year(tables.gold_fact(spark, tables_dir))
 
 
 def year_over_year_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid per (id_orgao, ano) against the same agency's previous year."""
     return reports.year_over_year_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def cumulative_paid_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid per month and its running total within (id_orgao, ano)."""
     return reports.cumulative_paid_by_month(tables.gold_fact(spark, tables_dir))
 
 
 def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid per month against the same agency's previous calendar month."""
     return reports.month_over_month_change(tables.gold_fact(spark, tables_dir))
 
 
 def semester_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, verified, paid and rows per (ano, semestre)."""
     return reports.semester_totals(tables.gold_fact(spark, tables_dir))
 
 
 def top_units_per_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` managing units that paid most inside each agency in ``year``."""
     return reports.top_units_per_agency(tables.gold_fact(spark, tables_dir), DEFAULT_YEAR)
 
 
 def agency_share_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's paid total, the year's total and its share."""
     return reports.agency_share_of_year(tables.gold_fact(spark, tables_dir))
 
 
 def monthly_pivot_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid per month as twelve columns m01..m12 plus the year's total."""
     return reports.monthly_pivot_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def spending_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid and rows over all eight grouping sets of (ano, id_orgao, id_gestao)."""
     return reports.spending_cube(tables.gold_fact(spark, tables_dir))
 
 
 def carried_payables_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carried payables registered, cancelled (signed), paid and the balance."""
     return reports.carried_payables_balance(tables.gold_fact(spark, tables_dir))
 
 
 def unpaid_verified_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified minus paid per (ano, id_unidade_gestora): the payment backlog."""
     return reports.unpaid_verified_by_unit(tables.gold_fact(spark, tables_dir))
 
 
 def fact_month_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact month: rows, distinct load times, the last load and the paid total, to see which months
+    were restated and when."""
     return reports.fact_month_freshness(tables.gold_fact(spark, tables_dir))
 
 
 def posting_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings paying more than mean + ``sigmas`` sample deviations of their (id_orgao, ano) group."""
     return reports.posting_outliers(tables.gold_fact(spark, tables_dir))
 
 
 def paid_forecast_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line trend of monthly paid totals and next month's forecast."""
     return reports.paid_forecast_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def approx_distinct_units_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct managing units per agency, with the exact row count."""
     return approx.approx_distinct_units_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def approx_paid_quantiles_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of paid amounts per agency."""
     return approx.approx_paid_quantiles_by_agency(tables.gold_fact(spark, tables_dir))
 
 
 def approx_top_units_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managing units holding more than ``share`` of the rows with a unit."""
     return approx.approx_top_units_by_rows(tables.gold_fact(spark, tables_dir))
 
 
 def audit_sample_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bernoulli sample: every row, repeated ones separately, kept with probability ``fraction``. Same seed
+    and same input give the same rows."""
     return approx.audit_sample(tables.gold_fact(spark, tables_dir))
 
 
@@ -394,36 +448,47 @@ def audit_sample_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spending_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, verified, paid and rows per (ano, cd_funcao)."""
     return silver_reports.spending_by_function(silver_all_days(spark, tables_dir))
 
 
 def spending_by_program_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, paid and rows per (programme, action) code texts."""
     return silver_reports.spending_by_program_action(tables.bronze(spark, tables_dir))
 
 
 def spending_by_subordinate_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, verified, paid and rows per year, agency and subordinate agency: the level below the
+    agency, which the gold fact leaves out."""
     return silver_reports.spending_by_subordinate_agency(silver_all_days(spark, tables_dir))
 
 
 def economic_category_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid per (ano, agency) split into current (3) and capital (4) spending."""
     return silver_reports.economic_category_split(silver_all_days(spark, tables_dir))
 
 
 def agency_hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid and rows down agency -> subordinate agency -> managing unit, with subtotals (nivel 2, 1) and
+    the grand total (nivel 0)."""
     return silver_reports.agency_hierarchy_rollup(silver_all_days(spark, tables_dir), DEFAULT_YEAR)
 
 
 def top_actions_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` action codes with the largest paid totals in ``year``."""
     return silver_reports.top_actions_in_year(tables.bronze(spark, tables_dir), DEFAULT_YEAR)
 
 
 def distinct_counts_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct managing units, budget units and programmes per agency."""
     return silver_reports.distinct_counts_by_agency(silver_all_days(spark, tables_dir))
 
 
 def unit_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last period (ano*100+mes), active months and rows per unit."""
     return silver_reports.unit_activity_span(silver_all_days(spark, tables_dir))
 
 
 def annulments_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative commitments per (ano, agency): how many and how much."""
     return silver_reports.annulments_by_agency(silver_all_days(spark, tables_dir))
