@@ -25,7 +25,7 @@ from erario.sources import csv_lines as csv
 from erario.sources import lake as lk
 from erario.sources import tables
 from erario.sources.bronze import bronze_day, bronze_schema, read_landed
-from erario.sources.lake import GOLD_DB, Lake
+from erario.sources.lake import GOLD_DB, SILVER_DB, Lake
 
 DEFAULT_YEAR = 2025
 # Typical spending questions and the read-only SQL that answers each over gold.
@@ -156,6 +156,7 @@ def amount_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = quality.amount_parse_quarantine(tables.bronze(spark, tables_dir))
     lake = _lake(spark, "quarantine")
     bad.write.mode("overwrite").parquet(lake.quarantine)
+    lk.publish(spark, SILVER_DB, lk.QUARANTINE_TABLE, lake.quarantine, lake.database_location(SILVER_DB))
     return lk.read_table(spark, lake.quarantine)
 
 
