@@ -44,6 +44,7 @@ def reference_sql() -> dict[str, str]:
         "reload_duplicate_files": q.RELOAD_DUPLICATE_FILES_SQL,
         "duplicate_row_groups": q.DUPLICATE_ROW_GROUPS_SQL,
         "late_postings": q.LATE_POSTINGS_SQL,
+        "stream_late_postings": q.LATE_ROWS_SQL,
         "spending_by_program_action": q.SPENDING_BY_PROGRAM_ACTION_SQL,
         "top_actions_in_year": q.TOP_ACTIONS_IN_YEAR_SQL,
         "spending_by_function": q.SPENDING_BY_FUNCTION_SQL,

@@ -98,7 +98,7 @@ SELECT source_file_name, load_timestamp, {DAY}, count(*) AS grupos, sum(n - 1) A
 FROM g GROUP BY source_file_name, load_timestamp, {DAY}
 """
 
-LATE_POSTINGS_SQL = f"""
+LATE_ROWS_SQL = f"""
 WITH r AS (
   SELECT source_file_name, load_timestamp, {DAY},
     {period_year('ano_e_mes_do_lancamento')} AS ano, {period_month('ano_e_mes_do_lancamento')} AS mes
@@ -108,8 +108,12 @@ WITH r AS (
     AS atraso_meses
   FROM r WHERE ano IS NOT NULL AND mes BETWEEN 1 AND 12
 )
+SELECT source_file_name, load_timestamp, {DAY}, ano, mes, atraso_meses FROM l WHERE atraso_meses > 3
+"""
+
+LATE_POSTINGS_SQL = f"""
 SELECT source_file_name, load_timestamp, {DAY}, ano, mes, atraso_meses, count(*) AS linhas
-FROM l WHERE atraso_meses > 3
+FROM ({LATE_ROWS_SQL})
 GROUP BY source_file_name, load_timestamp, {DAY}, ano, mes, atraso_meses
 """
 
