@@ -1,7 +1,7 @@
 """Where a job writes: the lake root and the checkpoint folder, read from the session.
 
 On a cluster both must be shared storage. The lake root comes from the
-``erario.lake.root`` setting; without it, a folder ``erario-lake`` inside the
+``spark.erario.lake.root`` setting; without it, a folder ``erario-lake`` inside the
 session's checkpoint directory (``spark.checkpoint.dir``) is used. Nothing
 here falls back to a machine-local temporary folder.
 """
@@ -14,7 +14,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-LAKE_ROOT_SETTING = "erario.lake.root"
+LAKE_ROOT_SETTING = "spark.erario.lake.root"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Business time zone of the daily run (extraction days are São Paulo dates).
 BUSINESS_TZ = ZoneInfo("America/Sao_Paulo")

@@ -30,7 +30,7 @@ def spark(scratch):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
-        .config("erario.lake.root", os.path.join(scratch, "lake"))
+        .config("spark.erario.lake.root", os.path.join(scratch, "lake"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
