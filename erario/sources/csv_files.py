@@ -1,46 +1,47 @@
 """A folder of CSV files as byte lines, ready for the CSV file rules.
 
-Each file is read as bytes, split at ``\\n`` and numbered from 1, giving the
-same (caminho, linha, conteudo) lines that :mod:`erario.sources.csv_lines`
-checks and loads. Bytes pass through a Latin-1 round trip, which maps every
-byte to one character and back, so the content is exact whatever the file's
-real encoding. A file is one task's input, as with any CSV reader; files are
-read in parallel and nothing is shuffled.
+Files are read with the text source split on ``\n`` only, so large files are
+divided among tasks like any splittable input, a line's bytes are kept
+exactly (a final ``\r`` stays; no decoding happens), and nothing holds a
+whole file. Exact line numbers come from the number of lines in each file
+split: a small table of per-split counts gives each split its first line
+number, so the lines themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BYTE_TEXT = "ISO-8859-1"
-
 
 def csv_folder_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Lines of every file under ``folder``.
+    """Lines of every file under ``folder`` as (caminho, linha, conteudo).
 
     ``caminho`` is the path below the folder's parent, so a file directly in
-    ``.../entrada`` reads as ``entrada/<name>`` and one in a subfolder as
-    ``entrada/<sub>/<name>``.
+    ``.../entrada`` reads as ``entrada/<name>``; ``linha`` counts from 1.
     """
     root = folder.rstrip("/").removeprefix("file:")
     base = root.rsplit("/", 1)[-1]
-    files = (
-        spark.read.format("binaryFile")
+    raw = (
+        spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(root)
-        .select("path", "content")
+        .text(root)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value").cast("binary").alias("conteudo"),
+        )
     )
+    # lines of one split are read in order by one task, so their ids are consecutive
+    splits = raw.groupBy("path", "block").agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(before), F.lit(0)) + 1)
     caminho = F.concat(F.lit(base + "/"), F.substring_index(F.col("path"), root + "/", -1))
-    text = F.decode(F.col("content"), _BYTE_TEXT)
-    parts = F.split(text, "\n", -1)
-    # a final newline ends the last line; it does not start an empty one
-    parts = F.when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = files.select(caminho.alias("caminho"), F.posexplode(parts).alias("pos", "line"))
-    return lines.select(
-        "caminho",
-        (F.col("pos") + 1).cast("int").alias("linha"),
-        F.encode(F.col("line"), _BYTE_TEXT).alias("conteudo"),
+    return raw.join(splits.select("path", "block", "first_pos", "first_line"), ["path", "block"]).select(
+        caminho.alias("caminho"),
+        (F.col("first_line") + F.col("pos") - F.col("first_pos")).cast("int").alias("linha"),
+        "conteudo",
     )
 
 

@@ -88,3 +88,22 @@ def test_staging_to_bronze_lands_the_loaded_files(spark, sf001):
     loaded = run.csv_file_report(spark, sf001).where(F.col("status") == "loaded").agg(F.sum("linhas")).first()[0]
     assert landed.count() == loaded
     assert landed.select("year", "month", "day").distinct().collect() == [("2026", "01", "15")]
+
+
+def test_folder_lines_keep_bytes_and_numbers_across_splits(spark, scratch):
+    root = os.path.join(scratch, "ingest", uuid.uuid4().hex[:8], "entrada")
+    # made-up file of many lines, with Latin-1 bytes, a carriage return and an empty line
+    lines = [HEADER.encode("latin-1") + b"\r"] + [f"2025/01;{i};Sa\xfade;{i},00".encode("latin-1") for i in range(20000)]
+    lines[5] = b""
+    os.makedirs(root)
+    with open(f"{root}/grande.csv", "wb") as f:
+        f.write(b"\n".join(lines) + b"\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")  # several splits per file
+    try:
+        got = csv_folder_lines(spark, root).orderBy("linha").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r["linha"] for r in got] == list(range(1, len(lines) + 1))
+    assert [bytes(r["conteudo"]) for r in got] == lines
+    assert {r["caminho"] for r in got} == {"entrada/grande.csv"}
