@@ -130,15 +130,24 @@ def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None,
     """Data lines of the loaded files as staging rows.
 
     Columns: the 27 staging names (text; empty fields as NULL, absent columns
-    as NULL), ``load_timestamp`` and ``source_file_name`` (base name). Each
-    line is joined to its file's header, a table with one row per file that
-    adaptive execution broadcasts when its measured size allows.
+    as NULL), ``load_timestamp`` and ``source_file_name`` (base name). Files
+    share a handful of header layouts, so each line is joined to a compact
+    file -> layout id map and then to the tiny table of layouts; both are
+    small enough for adaptive execution to broadcast, so lines are not
+    shuffled. Distinct layouts must get distinct ids (checked).
     """
-    report = file_report(csv_lines, input_folder).where(F.col("status") == "loaded").select("caminho")
+    loaded = file_report(csv_lines, input_folder).where(F.col("status") == "loaded").select("caminho")
     parsed = _parsed(csv_lines)
-    headers = parsed.where(F.col("linha") == 1).select("caminho", F.transform("campos", staging_column).alias("nomes"))
-    headers = headers.join(report, "caminho")
-    rows = parsed.where(F.col("linha") > 1).join(headers, "caminho")
+    headers = parsed.where(F.col("linha") == 1).select(
+        "caminho", F.transform("campos", staging_column).alias("nomes")
+    )
+    headers = headers.withColumn("layout", F.xxhash64("nomes"))
+    layouts = headers.select("layout", "nomes").distinct()
+    clash = layouts.groupBy("layout").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if not clash.isEmpty():
+        raise ValueError("two header layouts share a layout id")
+    files = headers.select("caminho", "layout").join(loaded, "caminho")
+    rows = parsed.where(F.col("linha") > 1).join(files, "caminho").join(layouts, "layout")
     by_name = F.map_from_arrays(F.col("nomes"), F.col("campos"))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
     cols = []
