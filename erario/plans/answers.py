@@ -101,13 +101,15 @@ def error_answer(spark: SparkSession, error: Exception) -> DataFrame:
 def question_answer(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:
     """Run a question's generated SQL over gold and reply with its first row.
 
-    SQL that is refused or fails analysis gives an error reply instead.
+    The reply is one message, so it is evaluated here: SQL that is refused,
+    fails analysis or fails while running gives the error reply instead.
     """
     try:
         result = gold_sql(spark, sql, database, limit=DEFAULT_ROW_LIMIT)
-    except (NotAQuery, AnalysisException) as e:
+        reply = query_answer(result).first()["resposta"]
+    except Exception as e:  # any refusal or engine error becomes the error reply
         return error_answer(spark, e)
-    return query_answer(result)
+    return spark.createDataFrame([(reply,)], "resposta string")
 
 
 def format_brl(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -129,3 +129,11 @@ def test_gold_sql_over_the_published_catalog(spark, sf0001, scratch):
     assert sum(r["n"] for r in joined.collect()) == silver.where("ano IS NOT NULL AND mes IS NOT NULL").count()
     reply = answers.question_answer(spark, "SELECT sum(vl_pago_r) FROM ft_despesas WHERE ano = 2025", database="gold_db")
     assert reply.first()["resposta"].startswith(FOUND_PREFIX + "R$ ")
+
+
+def test_question_answer_runtime_error_reply(spark, gold):
+    # division by zero fails only when the query runs (ANSI mode)
+    if spark.conf.get("spark.sql.ansi.enabled") != "true":
+        pytest.skip("division by zero only fails in ANSI mode")
+    got = answers.question_answer(spark, "SELECT sum(vl_pago_r) / 0 FROM ft_despesas").first()["resposta"]
+    assert got.startswith(ERROR_PREFIX)
