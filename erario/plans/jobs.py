@@ -53,8 +53,7 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, lake: Lake, run_dat
     if day_rows.isEmpty():
         log.warning("No bronze rows for %s: silver untouched", run_date)
         return None
-    silver = to_silver(day_rows, processed_at or run_time())
-    return write_silver(spark, silver, lake, fmt)
+    return write_silver(spark, to_silver(day_rows, processed_at or run_time()), lake, fmt)
 
 
 def read_fact(spark: SparkSession, lake: Lake, fmt: str = "parquet") -> DataFrame:
@@ -146,9 +145,7 @@ def daily_batch_refresh(spark: SparkSession, bronze: DataFrame, lake: Lake, run_
     if existing_fact is not None:
         bootstrap_fact(spark, existing_fact, lake, fmt)
     now = run_time()
-    silver = bronze_to_silver(spark, bronze, lake, run_date, now, fmt)
-    if silver is None:
-        return read_fact(spark, lake, fmt)
+    silver = write_silver(spark, to_silver(bronze_day(bronze, run_date), now), lake, fmt)
     write_dimensions(spark, silver, lake, fmt)
     fact = fact_rows(silver, now)
     if fact is None:
