@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be shipped whole to every task.
+# Largest side, in rows, that may be shipped whole to every task; a session
+# may lower or raise it with this setting.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS_SETTING = "spark.erario.broadcast.maxRows"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
     Meant for stored tables such as dimensions, whose count is one cheap
@@ -18,6 +20,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     scan (an aggregate), counting would run that scan twice: join it plainly
     and let adaptive execution broadcast it from its measured runtime size.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -33,3 +33,15 @@ def test_one_name_per_id(spark):
     dim = spark.createDataFrame([(1, "A"), (1, "a"), (None, "X"), (2, None)], "id int, nome string")
     got = sorted(tuple(r) for r in one_name_per_id(dim, "id", "nome").collect())
     assert got == [(1, "a"), (2, None)]
+
+
+def test_broadcast_bound_from_the_session(spark):
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.erario.broadcast.maxRows", "2")
+    try:
+        side = bounded_broadcast(small)
+        assert "ResolvedHint" not in side._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.erario.broadcast.maxRows")
+    assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small), "k"))
