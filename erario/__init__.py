@@ -14,6 +14,7 @@ Everything is built from DataFrame and Spark SQL operations:
 * ``erario.plans``     - jobs and reports over silver and gold
 * ``erario.streaming`` - incremental silver and running monthly totals
 * ``erario.run``       - one ``(spark, tables_dir)`` entry per job or report
+* ``python -m erario`` - the same jobs and reports from the command line
 """
 
 __version__ = "0.1.0"
