@@ -10,9 +10,9 @@ Everything is built from DataFrame and Spark SQL operations:
 * ``erario.functions`` - column expressions (money, codes, periods, names, text)
 * ``erario.sources``   - readers and writers (CSV lines, bronze days, lake tables)
 * ``erario.operators`` - DataFrame -> DataFrame steps (cleaning, star schema,
-  quality checks, graph components, sampling)
-* ``erario.plans``     - jobs and reports over silver and gold
-* ``erario.streaming`` - incremental silver and running monthly totals
+  checked broadcasts, partitioning, graph components, entity resolution)
+* ``erario.plans``     - jobs, reports, quality checks, estimates and samples
+* ``erario.streaming`` - incremental silver, running monthly totals, late postings
 * ``erario.run``       - one ``(spark, tables_dir)`` entry per job or report
 * ``python -m erario`` - the same jobs and reports from the command line
 """
