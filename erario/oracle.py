@@ -34,6 +34,7 @@ def reference_sql() -> dict[str, str]:
         "row_to_text": r.ROW_TO_TEXT_SQL,
         "fact_month_freshness": r.FACT_MONTH_FRESHNESS_SQL,
         "query_answer": r.QUERY_ANSWER_SQL,
+        "gold_sql": r.PAID_BY_YEAR_AND_AGENCY_SQL,
         "parse_brl_amounts": q.PARSE_BRL_AMOUNTS_SQL,
         "cast_code_columns": q.CAST_CODE_COLUMNS_SQL,
         "period_split": q.PERIOD_SPLIT_SQL,

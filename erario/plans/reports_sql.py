@@ -309,3 +309,12 @@ SELECT 'vazio',
     ELSE '✅ Resultado encontrado: ' || (SELECT coalesce(CAST(id_orgao AS VARCHAR), '') || ' | '
       || coalesce(CAST(total_pago AS VARCHAR), '') FROM empty WHERE posicao = 1) END
 """
+
+# The sample ad hoc query over gold: paid and rows per year and agency, with one name per agency.
+PAID_BY_YEAR_AND_AGENCY_SQL = f"""
+SELECT f.ano, f.id_orgao, d.nome_orgao, sum(f.vl_pago_r) AS total_pago, count(*) AS linhas
+FROM {FACT} f
+LEFT JOIN (SELECT id_orgao, max(nome_orgao) AS nome_orgao FROM gold_dim_orgao GROUP BY id_orgao) d
+  ON f.id_orgao = d.id_orgao
+GROUP BY f.ano, f.id_orgao, d.nome_orgao
+"""
