@@ -2,13 +2,16 @@
 
 On a cluster both must be shared storage. The lake root comes from the
 ``spark.erario.lake.root`` setting; without it, a folder ``erario-lake`` inside the
-session's checkpoint directory (``spark.checkpoint.dir``) is used. Nothing
-here falls back to a machine-local temporary folder.
+session's checkpoint directory (``spark.checkpoint.dir``) is used. Only a session
+whose master is local, where one machine does everything, falls back to a fresh
+temporary folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 from zoneinfo import ZoneInfo
 
@@ -27,6 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="erario-")
     if not configured:
         raise RuntimeError(
             f"No checkpoint folder: set {CHECKPOINT_SETTING} to a shared folder (HDFS, object store) "
