@@ -7,7 +7,7 @@ own smoothed counts, so each text gets a complete probability.
 
 The model is trained where the texts are: tasks take segments spaced evenly over
 every training text, start from the same weights, and their results are averaged
-by the number of segments. Two rounds use different segments.
+by the number of segments. Every round uses other texts.
 
 Only a bounded head of the count table travels to the tasks. Rarer words are
 looked up with a join, keyed by a 64-bit hash of the word.
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from erario.llm.common import text_pieces, written
 from erario.llm.recurrent_model import VOCABULARY, WINDOW, RecurrentModel
 
-HEAD = 300_000  # most frequent words sent to every task
+HEAD = 250_000  # most frequent words sent to every task
 SMOOTHING = 0.1
 SEGMENT = 2 * WINDOW
 SPACING = 1024  # a training segment starts every so many tokens
@@ -93,9 +93,9 @@ def _trained(texts: DataFrame, head, model: RecurrentModel, turn: int) -> Recurr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for batch in text_pieces(batches):
-            for text in batch.column("text").to_pylist():
+            for text in batch.column("text").to_pylist()[turn::ROUNDS]:
                 words = words_of(text)
-                for begin in range(turn * SPACING // ROUNDS if len(words) > SPACING else 0, len(words), SPACING):
+                for begin in range(0, len(words), SPACING):
                     part = _known(head.value.places(words[begin:begin + SEGMENT]))
                     if len(part) == SEGMENT:
                         rows.append(part)
@@ -133,7 +133,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     training = docs.where(~held_out).select("text")
     counts = written(training.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    edge = _head_edge(counts)
+    top = counts.where(_level() >= edge).toPandas().sort_values(["n", "word"], ascending=[False, True])
     numbers = top["n"].to_numpy(np.float64)
     head = context.broadcast(Head([bytes(w) for w in top["word"]], numbers))
     in_model = numbers[: VOCABULARY - 1]
@@ -172,7 +173,23 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         docs.select("doc_id", "text", held_out.alias("held_out"))
         .mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    return _with_rare_words(scored, counts, top, total)
+    return _with_rare_words(scored, counts.where(_level() < edge), total)
+
+
+def _level() -> Column:
+    """Counts on a logarithmic scale, about 1 % apart."""
+    return F.floor(F.log2("n") * 64)
+
+
+def _head_edge(counts: DataFrame) -> int:
+    """The lowest level at which no more than ``HEAD`` words are as frequent."""
+    edge, words = 1 << 30, 0
+    for level, n in counts.groupBy(_level().alias("level")).count().orderBy(F.desc("level")).collect():
+        words += n
+        if words > HEAD:
+            break
+        edge = level
+    return edge
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,11 +198,9 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([_key(w) for w in batch.column("word").to_pylist()], pa.int64()), batch.column("n")], names=["key", "n"])
 
 
-def _with_rare_words(scored: DataFrame, counts: DataFrame, top, total: int) -> DataFrame:
+def _with_rare_words(scored: DataFrame, rare: DataFrame, total: int) -> DataFrame:
     """Add the smoothed counts of the words that the head lacks."""
-    # The least frequent words of the head may share their count with others.
-    edge = int(top["n"].iloc[-1]) if len(top) else 0
-    tail = counts.where(F.col("n") <= edge).mapInArrow(_keyed, "key long, n long")
+    tail = rare.mapInArrow(_keyed, "key long, n long")
     seen = F.col("n").isNotNull()
     sums = (
         scored.select("row", F.explode("rare").alias("key")).join(tail, "key", "left").groupBy("row")
