@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from erario.llm.common import WordTable, text_pieces
+from erario.llm.common import WordTable, kept_in_worker, text_pieces
 
 MARK = "▁"
 _MARKED = re.compile(f"{MARK}+[^{MARK}]*")
@@ -139,7 +139,7 @@ class PieceCodec:
     """Texts to ids (as packed 32-bit integers) and back."""
 
     def __init__(self, model: PieceModel):
-        self._table = WordTable(lambda words: [array("i", ids).tobytes() for ids in model.encode_words([MARK + w for w in words])])
+        self._table = WordTable(lambda words: [array("i", ids).tobytes() for ids in model.encode_words([MARK + w for w in words])], 1_000_000)
         self._bytes = {i: p.replace(MARK, " ").encode() for p, (i, _) in model.pieces.items()}
         self._bytes.update((i, bytes([b])) for b, i in enumerate(model.byte_ids or []))
         self._bytes.setdefault(model.unknown, " ⁇ ".encode())
@@ -170,7 +170,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(PieceModel.load(proto))
+        codec = kept_in_worker("sentence pieces", proto, lambda: PieceCodec(PieceModel.load(proto)))
         for batch in text_pieces(batches):
             rows = codec.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.concatenate([np.zeros(1, np.int32), np.cumsum([len(r) // 4 for r in rows], dtype=np.int32)])

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from erario.llm.common import text_pieces
+from erario.llm.common import kept_in_worker, text_pieces
 from erario.llm.tokenizers_by_word import WordEncoder, cuts_at_spaces
 
 CHUNK = 50_000
@@ -79,7 +79,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT, chunk
             model = SentencePieceProcessor(model_proto=definition)
             count = lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
         else:
-            encoder = WordEncoder(definition.decode(), len)
+            encoder = kept_in_worker("token counts", definition, lambda: WordEncoder(definition.decode(), len))
             count = lambda texts: [sum(counts) for counts in encoder.texts(texts)]
         for batch in text_pieces(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]

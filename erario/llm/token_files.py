@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from erario.llm.common import text_pieces, written
+from erario.llm.common import kept_in_worker, text_pieces, written
 from erario.llm.tokenizers_by_word import WordEncoder, load_tokenizer, packed
 
 NO_ID = np.iinfo(np.int64).min
@@ -45,7 +45,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     code = "H" if max(load_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition, packed(code)), packed(code)([end_id])
+        encoder = kept_in_worker("token ids", (code, definition), lambda: WordEncoder(definition, packed(code)))
+        end = packed(code)([end_id])
         width, name = len(end), f"part-{uuid.uuid4().hex}"
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []

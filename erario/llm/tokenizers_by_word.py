@@ -59,7 +59,7 @@ class WordEncoder(dict):
     count). The table is emptied between batches once it holds ``limit`` words.
     """
 
-    def __init__(self, definition: str, finish: Callable[[list[int]], Any], limit: int = 800_000):
+    def __init__(self, definition: str, finish: Callable[[list[int]], Any], limit: int = 1_500_000):
         super().__init__()
         self.tokenizer = load_tokenizer(definition)
         self._by_word = cuts_at_spaces(definition)

@@ -20,16 +20,17 @@ counts twice. Without labelled texts of both classes every score is 0.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.common import WordTable, text_pieces
+from erario.llm.common import WordTable, kept_in_worker, text_pieces
 from erario.llm.expression_model import ExpressionModel
 
 WORDS = re.compile(r"\w+")
@@ -42,6 +43,7 @@ class ToxicityModel:
     expressions: ExpressionModel | None
     offset: float = -20.0
     slope: float = 0.0
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def differences(self, texts: list[str], table: WordTable | None = None) -> np.ndarray:
         """Mean log-likelihood difference per word of each text."""
@@ -63,6 +65,10 @@ def word_signs(expressions: ExpressionModel, words: list[str]) -> list[float]:
     return np.where(np.abs(ratios) > NOISE, ratios - np.sign(ratios) * NOISE, 0.0).clip(min=0).tolist()
 
 
+def _kept_table(model: ToxicityModel) -> WordTable:
+    return kept_in_worker("word signs", model.name, lambda: WordTable(lambda words: word_signs(model.expressions, words), 1_000_000))
+
+
 def _curve(difference: np.ndarray) -> np.ndarray:
     return np.log(difference + 0.02)
 
@@ -139,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
 
 def _differences(model: ToxicityModel, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(lambda words: word_signs(model.expressions, words))
+        table = _kept_table(model)
         for batch in text_pieces(batches):
             found = model.differences([t or "" for t in batch.column("text").to_pylist()], table)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(found)], names=[*keep, "difference"])
@@ -168,7 +174,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        table = WordTable(lambda words: word_signs(own.expressions, words))
+        table = _kept_table(own)
         for batch in text_pieces(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(own.scores(own.differences(texts, table)) < FLAG_FROM))
