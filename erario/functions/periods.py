@@ -41,5 +41,6 @@ def valid_month(month: Column) -> Column:
 
 
 def month_index(year: Column, month: Column) -> Column:
-    """Months since year 0, so consecutive calendar months differ by one."""
-    return year * 12 + month - 1
+    """Months since year 0, so consecutive calendar months differ by one. A
+    bigint: a malformed year near the integer limit must not overflow."""
+    return year.cast("bigint") * 12 + month - 1

@@ -13,8 +13,14 @@ FOUND_PREFIX = "✅ Resultado encontrado: "
 NO_DATA_REPLY = "ℹ️ A consulta não retornou dados"
 ERROR_PREFIX = "❌ Erro: "
 
-# Text that reads as a number once commas are removed.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Text that reads as a number once commas are removed. The last form is how a
+# double of ten million or more is written (1.23456785E7).
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+|[0-9]\.[0-9]+E[0-9]+)\z"
+
+
+def plain_path(path: Column) -> Column:
+    """A file path or name from Spark's metadata without percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def cells_text(*cols: Column | str) -> Column:

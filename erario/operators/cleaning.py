@@ -17,6 +17,7 @@ from erario.functions.codes import parse_code
 from erario.functions.money import parse_brl
 from erario.functions.names import normalized_name, silver_name, staging_name
 from erario.functions.periods import period_month, period_year
+from erario.functions.text import plain_path
 from erario.schema import BRONZE_DAY_COLUMNS, PERIOD_COLUMN
 
 log = logging.getLogger(__name__)
@@ -60,10 +61,12 @@ def find_period_column(columns: list[str]) -> str:
     return columns[0]
 
 
-def typed_column(name: str, value: Column) -> Column:
-    """Silver value of a column by its silver name: vl_ money, cd_ code, else as is."""
+def typed_column(name: str, value: Column, kind: str = "string") -> Column:
+    """Silver value of a column by its silver name: vl_ money, cd_ code, else as
+    is. Only text is read as Brazilian money; an amount that is a number already
+    (``kind`` is its Spark type) is cast."""
     if name.startswith("vl_"):
-        return parse_brl(value).alias(name)
+        return (parse_brl(value) if kind == "string" else value.try_cast("decimal(18,2)")).alias(name)
     if name.startswith("cd_"):
         return parse_code(value).alias(name)
     return value.alias(name)
@@ -97,7 +100,7 @@ def to_silver(bronze_rows: DataFrame, processed_at: dt.datetime | None = None) -
         if name in derived:
             out.append(derived.pop(name))
         else:
-            out.append(typed_column(name, F.col(f"`{raw}`")))
+            out.append(typed_column(name, F.col(f"`{raw}`"), df.schema[raw].dataType.simpleString()))
         names.append(name)
     for name, expr in derived.items():
         out.append(expr)
@@ -123,7 +126,7 @@ def load_audit_columns(df: DataFrame, loaded_at: dt.datetime | None = None) -> D
     """Add ``load_timestamp`` (one instant) and ``source_file_name`` (base
     name of the file each row was read from) to a file-based DataFrame."""
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
-    return df.select("*", stamp.alias("load_timestamp"), F.col("_metadata.file_name").alias("source_file_name"))
+    return df.select("*", stamp.alias("load_timestamp"), plain_path(F.col("_metadata.file_name")).alias("source_file_name"))
 
 
 def staging_amount_to_double(df: DataFrame, column: str = "valor_empenhado") -> DataFrame:
@@ -185,4 +188,4 @@ def typed_projection(df: DataFrame) -> DataFrame:
     one projection; other columns, the column order and the rows are kept."""
     names = [silver_name(c) for c in df.columns]
     _check_names(names, "silver names")
-    return df.select(*[typed_column(n, F.col(f"`{c}`")) for c, n in zip(df.columns, names)])
+    return df.select(*[typed_column(n, F.col(f"`{c}`"), df.schema[c].dataType.simpleString()) for c, n in zip(df.columns, names)])

@@ -43,7 +43,7 @@ def check_read_only(spark: SparkSession, sql: str) -> str:
     try:
         plan = parser.parseQuery(text)
     except Exception as e:  # the JVM parse error, whatever its wrapper
-        raise NotAQuery(f"not a single query: {str(e).splitlines()[0][:300]}") from None
+        raise NotAQuery(f"not a single query: {e}") from None
     tree = plan.toString()
     for pattern, reason in _REFUSED_PLAN:
         if pattern.search(tree):
@@ -94,7 +94,7 @@ def query_answer(result: DataFrame) -> DataFrame:
 
 
 def error_answer(spark: SparkSession, error: Exception) -> DataFrame:
-    message = str(error).splitlines()[0] if str(error) else type(error).__name__
+    message = str(error) or type(error).__name__
     return spark.createDataFrame([(ERROR_PREFIX + message,)], "resposta string")
 
 

@@ -50,5 +50,9 @@ def approx_top_units_by_rows(fact: DataFrame, share: float = 0.01) -> DataFrame:
 
 def audit_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample: every row, repeated ones separately, kept with
-    probability ``fraction``. Same seed and same input give the same rows."""
-    return fact.select(*FACT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    probability ``fraction``. ``fact`` is a table read from files. A row is
+    drawn by the seed, its file and its place there, so the same seed and input
+    give the same rows however the files are split into tasks."""
+    steps = 1_000_000_007
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(steps))
+    return fact.where(drawn < F.lit(int(fraction * steps))).select(*FACT_COLUMNS)

@@ -151,10 +151,10 @@ def late_rows(bronze: DataFrame, limite: int = 3) -> DataFrame:
     runs on a stream)."""
     ano = period_year(F.col(PERIOD_COLUMN))
     mes = period_month(F.col(PERIOD_COLUMN))
-    landed = F.col("year").try_cast("int") * 12 + F.col("month").try_cast("int")
+    landed = F.col("year").try_cast("bigint") * 12 + F.col("month").try_cast("bigint")
     rows = bronze.select("source_file_name", "load_timestamp", *BRONZE_DAY_COLUMNS, ano.alias("ano"), mes.alias("mes"))
     rows = rows.where(F.col("ano").isNotNull() & valid_month(F.col("mes")))
-    rows = rows.withColumn("atraso_meses", (landed - (F.col("ano") * 12 + F.col("mes"))).cast("int"))
+    rows = rows.withColumn("atraso_meses", (landed - (F.col("ano").cast("bigint") * 12 + F.col("mes"))).try_cast("int"))
     return rows.where(F.col("atraso_meses") > limite)
 
 

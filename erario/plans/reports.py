@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.config import checkpoint_dir
 from erario.functions.periods import month_index, semester, valid_month
 from erario.plans.questions import rank_order
+from erario.operators.joins import bounded_broadcast
 from erario.schema import FACT_COLUMNS, MONEY_SUM
 
 # Fact measure -> report column of its total.
@@ -153,12 +155,15 @@ def spending_cube(fact: DataFrame) -> DataFrame:
     """Paid and rows over all eight grouping sets of (ano, id_orgao, id_gestao).
 
     ``nivel`` is the grouping id: 4 when ano is rolled up, plus 2 for
-    id_orgao, plus 1 for id_gestao; the grand total has nivel 7.
+    id_orgao, plus 1 for id_gestao; the grand total has nivel 7. The cube copies
+    each row eight times, so rows are summed by the full key first.
     """
-    return fact.cube("ano", "id_orgao", "id_gestao").agg(
+    keys = ["ano", "id_orgao", "id_gestao"]
+    sums = fact.groupBy(*keys).agg(F.sum("vl_pago_r").alias("vl_pago_r"), F.count(F.lit(1)).alias("n"))
+    return sums.cube(*keys).agg(
         F.grouping_id().cast("int").alias("nivel"),
         total("vl_pago_r", "total_pago"),
-        F.count(F.lit(1)).alias("linhas"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("linhas"),
     )
 
 
@@ -192,15 +197,15 @@ def posting_outliers(fact: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Postings paying more than mean + ``sigmas`` sample deviations of their
     (id_orgao, ano) group.
 
-    Group statistics are one small aggregate joined back to the rows; adaptive
-    execution broadcasts it from its measured size, so the rows are never
-    shuffled and a hot agency is never gathered into one task (a window over
-    the group would do exactly that).
+    Group statistics are one small aggregate, computed once and broadcast after
+    a check of its size, so the rows are not shuffled and a hot agency is never
+    gathered into one task (a window over the group would do exactly that).
     """
     rows = fact.where(F.col("id_orgao").isNotNull() & F.col("ano").isNotNull() & F.col("vl_pago_r").isNotNull())
     pago = F.col("vl_pago_r").cast("double")
     stats = rows.groupBy("id_orgao", "ano").agg(F.avg(pago).alias("media"), F.stddev_samp(pago).alias("desvio"))
-    stats = stats.where(F.col("desvio").isNotNull())
+    checkpoint_dir(fact.sparkSession)
+    stats = bounded_broadcast(stats.where(F.col("desvio").isNotNull()).checkpoint())
     return (
         rows.join(stats, on=["id_orgao", "ano"])
         .where(pago > F.col("media") + F.lit(sigmas) * F.col("desvio"))

@@ -72,8 +72,9 @@ def agency_hierarchy_rollup(silver: DataFrame, year: int = 2025) -> DataFrame:
     keys = ["cd_orgao_superior", "cd_orgao_subordinado", "cd_unidade_gestora"]
     rolled = (
         silver.where(F.col("ano") == year)
-        .rollup(*keys)
-        .agg(F.grouping_id().alias("_g"), total("vl_pago_r", "total_pago"), F.count(F.lit(1)).alias("linhas"))
+        .groupBy(*keys).agg(F.sum("vl_pago_r").alias("vl_pago_r"), F.count(F.lit(1)).alias("n"))
+        .rollup(*keys)  # copies each row per level, so units are summed first
+        .agg(F.grouping_id().alias("_g"), total("vl_pago_r", "total_pago"), F.coalesce(F.sum("n"), F.lit(0)).alias("linhas"))
     )
     # rollup grouping ids: 0 all kept, 1 unit rolled, 3 two rolled, 7 all rolled
     nivel = F.when(F.col("_g") == 0, 3).when(F.col("_g") == 1, 2).when(F.col("_g") == 3, 1).otherwise(0)
@@ -105,7 +106,7 @@ def distinct_counts_by_agency(silver: DataFrame) -> DataFrame:
 
 def unit_activity_span(silver: DataFrame) -> DataFrame:
     """First and last period (ano*100+mes), active months and rows per unit."""
-    period = F.col("ano") * 100 + F.col("mes")
+    period = (F.col("ano").cast("bigint") * 100 + F.col("mes")).try_cast("int")  # NULL for a malformed year
     return (
         silver.where(F.col("cd_unidade_gestora").isNotNull() & F.col("ano").isNotNull() & valid_month(F.col("mes")))
         .groupBy("cd_unidade_gestora")

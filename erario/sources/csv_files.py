@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.functions.text import plain_path
+
 
 def csv_folder_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Lines of every file under ``folder`` as (caminho, linha, conteudo).
@@ -27,7 +29,7 @@ def csv_folder_lines(spark: SparkSession, folder: str, recursive: bool = True) -
         .option("recursiveFileLookup", str(recursive).lower())
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            plain_path(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value").cast("binary").alias("conteudo"),

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 SILVER_DB = "silver_db"
 GOLD_DB = "gold_db"
 SILVER_TABLE = "tb_stg_governo_gastos"
+SILVER_STREAM_TABLE = f"{SILVER_TABLE}_stream"
 QUARANTINE_TABLE = "quarentena_valores"
 FACT_TABLE = "ft_despesas"
 # Rows per output file of landed bronze batches.
@@ -51,6 +52,12 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver/{SILVER_TABLE}"
 
+    @property
+    def silver_stream(self) -> str:
+        """Silver rows appended by the stream. Its file log hides every file it
+        did not write, so batch silver lives in another folder."""
+        return f"{self.root}/silver/{SILVER_STREAM_TABLE}"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/silver/{QUARANTINE_TABLE}"
@@ -155,7 +162,14 @@ def partition_overwrite(
     fmt: str = "parquet",
     files_per_partition: int | None = None,
 ) -> None:
-    """Replace only the partitions present in ``df``; keep all others."""
+    """Replace only the partitions present in ``df``; keep all others.
+
+    Raises TypeError before anything is written when a column has another type
+    in the stored partitions.
+    """
+    old = existing_schema(df.sparkSession, path, fmt)
+    if old is not None:
+        align_to_existing(df, T.StructType([f for f in old.fields if f.name not in partition_cols]))
     (
         _rebalanced(df, partition_cols, files_per_partition)
         .write.format(fmt)

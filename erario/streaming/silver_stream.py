@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from erario.operators.cleaning import to_silver
 from erario.plans.quality import late_rows
 from erario.sources import lake as lk
-from erario.sources.lake import SILVER_DB, SILVER_TABLE, Lake
+from erario.sources.lake import SILVER_DB, SILVER_STREAM_TABLE, Lake
 
 TOTAL_KEYS = ["ano", "mes", "cd_orgao_superior"]
 
@@ -55,7 +55,7 @@ def start_silver_stream(spark: SparkSession, bronze_root: str, schema: T.StructT
     writer = (
         silver.writeStream.format("parquet")
         .outputMode("append")
-        .option("path", lake.silver)
+        .option("path", lake.silver_stream)
         .option("checkpointLocation", lake.state("silver"))
         .queryName(f"silver_{abs(hash(lake.root)) % 10**8}")
     )
@@ -64,8 +64,8 @@ def start_silver_stream(spark: SparkSession, bronze_root: str, schema: T.StructT
 
 def publish_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish the streamed silver by name and return its committed rows."""
-    lk.publish(spark, SILVER_DB, SILVER_TABLE, lake.silver, lake.database_location(SILVER_DB))
-    return spark.read.parquet(lake.silver)
+    lk.publish(spark, SILVER_DB, SILVER_STREAM_TABLE, lake.silver_stream, lake.database_location(SILVER_DB))
+    return spark.read.parquet(lake.silver_stream)
 
 
 def start_late_postings_stream(spark: SparkSession, bronze_root: str, schema: T.StructType, lake: Lake,
