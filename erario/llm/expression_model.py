@@ -9,12 +9,14 @@ and everything else falls back to letters that say nothing about the class.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 CONTEXT = 5
 DISCOUNT = 0.75
+SHARES = 8
 START, END = "\x02", "\x03"
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -25,26 +27,21 @@ def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer("".join(f"{START}{w}{END}" for w in words).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     sizes = np.fromiter((len(w) + 2 for w in words), dtype=np.int64, count=len(words))
     starts = np.cumsum(sizes) - sizes
-    word = np.repeat(np.arange(len(words)), sizes)
-    return codes, word, np.arange(len(codes)) - np.repeat(starts, sizes)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    return codes, word, np.arange(len(codes), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
 
 
-def _grams(codes: np.ndarray) -> list[np.ndarray]:
-    """For k = 0..CONTEXT: a hash of each letter with the k letters before it."""
+def _orders(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For k = 0..CONTEXT, hashes at each letter: of the k letters before it, of
+    those with the letter, and of one letter more. Only one order is held at a time."""
     letter = (codes.astype(np.uint64) + np.uint64(1)) * _SPREAD
     letter ^= letter >> np.uint64(29)
-    out = [letter]
-    for _ in range(CONTEXT):
-        before = np.concatenate([np.zeros(1, np.uint64), out[-1][:-1]])
-        out.append(before * _PRIME + letter)
-    return out
-
-
-def _context(grams: list[np.ndarray], k: int) -> np.ndarray:
-    """Hash of the k letters before each letter."""
-    if k == 0:
-        return np.zeros(len(grams[0]), np.uint64)
-    return np.concatenate([np.zeros(1, np.uint64), grams[k - 1][:-1]])
+    context, gram = np.zeros(len(codes), np.uint64), letter
+    for k in range(CONTEXT + 1):
+        before = np.concatenate([np.zeros(1, np.uint64), gram[:-1]])
+        longer = before * _PRIME + letter
+        yield k, context, gram, longer
+        context, gram = before, longer
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
@@ -54,9 +51,22 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: f
     return np.where(keys[at] == wanted, values[at], np.float32(missing))
 
 
+def _shares(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the keys in a few disjoint shares, so that sorting needs memory for one."""
+    for share in range(SHARES):
+        yield np.flatnonzero(keys % np.uint64(SHARES) == np.uint64(share))
+
+
 def _discounted(gram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Kneser-Ney tables of one order: discounted share of each gram, and the
-    mass each context passes to the shorter one."""
+    """Kneser-Ney tables of one order, both sorted by hash: discounted share of
+    each gram, and the mass each context passes to the shorter one."""
+    parts = [_discounted_share(gram[at], context[at], weight[at]) for at in _shares(context)]
+    keys, share, contexts, passed = (np.concatenate(column) for column in zip(*parts))
+    by_key, by_context = np.argsort(keys), np.argsort(contexts)
+    return keys[by_key], share[by_key], contexts[by_context], passed[by_context]
+
+
+def _discounted_share(gram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
     keys, first, place = np.unique(gram, return_index=True, return_inverse=True)
     count = np.bincount(place, weight, len(keys))
     contexts, of = np.unique(context[first], return_inverse=True)
@@ -80,20 +90,18 @@ class ExpressionModel:
     def fit(cls, words: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> "ExpressionModel":
         """``ordinary`` and ``toxic``: how often each of the distinct words occurs in texts of the class."""
         codes, word, place = _letters(words)
-        grams = _grams(codes)
-        shared = []
-        for k in range(CONTEXT):
-            longer = np.flatnonzero(place >= k + 1)
-            _, first = np.unique(grams[k + 1][longer], return_index=True)
-            kept = longer[first]
-            shared.append(_discounted(grams[k][kept], _context(grams, k)[kept], np.ones(len(kept))))
-        own: list[dict[int, tuple[np.ndarray, ...]]] = []
-        for counts in (ordinary, toxic):
-            tables = {}
-            for k in range(1, CONTEXT + 1):
+        shared: list[tuple[np.ndarray, ...]] = []
+        own: list[dict[int, tuple[np.ndarray, ...]]] = [{}, {}]
+        for k, context, gram, longer in _orders(codes):
+            if k:
                 top = np.flatnonzero((place == k) | ((place > k) & (k == CONTEXT)))
-                tables[k] = _discounted(grams[k][top], _context(grams, k)[top], counts[word[top]].astype(float))
-            own.append(tables)
+                for tables, counts in zip(own, (ordinary, toxic)):
+                    tables[k] = _discounted(gram[top], context[top], counts[word[top]].astype(np.float32))
+            if k < CONTEXT:
+                inner = np.flatnonzero(place >= k + 1)
+                keys = longer[inner]
+                kept = np.concatenate([inner[at[np.unique(keys[at], return_index=True)[1]]] for at in _shares(keys)])
+                shared.append(_discounted(gram[kept], context[kept], np.ones(len(kept))))
         return cls(shared, own, len(np.unique(codes)) + 1)
 
     def ratios(self, words: list[str]) -> np.ndarray:
@@ -101,21 +109,19 @@ class ExpressionModel:
         if not words:
             return np.zeros(0)
         codes, word, place = _letters(words)
-        grams = _grams(codes)
         likely = np.full(len(codes), 1.0 / self.letters, np.float32)
         total = np.zeros(len(codes))
-        for k in range(CONTEXT + 1):
-            context = _context(grams, k)
+        for k, context, gram, _ in _orders(codes):
             top = np.flatnonzero((place == k) | ((place > k) & (k == CONTEXT))) if k else np.zeros(0, np.int64)
             if len(top):
                 logs = []
                 for tables in self.own:
                     keys, share, contexts, passed = tables[k]
-                    p = _lookup(keys, share, grams[k][top], 0) + _lookup(contexts, passed, context[top], 1) * likely[top]
+                    p = _lookup(keys, share, gram[top], 0) + _lookup(contexts, passed, context[top], 1) * likely[top]
                     logs.append(np.log(p))
                 total[top] = logs[1] - logs[0]
             if k < CONTEXT:
                 keys, share, contexts, passed = self.shared[k]
                 rest = np.flatnonzero(place > k)
-                likely[rest] = _lookup(keys, share, grams[k][rest], 0) + _lookup(contexts, passed, context[rest], 1) * likely[rest]
+                likely[rest] = _lookup(keys, share, gram[rest], 0) + _lookup(contexts, passed, context[rest], 1) * likely[rest]
         return np.bincount(word, total, len(words))

@@ -119,7 +119,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     share = F.when(F.col("toxic") == 1, sample_per_class / sizes[1]).otherwise(sample_per_class / sizes[0])
     chosen = labels.where(place < share * 1_000_003).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int"))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", "half")
+    # About twice sample_per_class rows of three numbers: small whatever the corpus holds.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "half")
     rows = (
         sample.mapInArrow(_expression_counts, "half int, toxic int, word string, n long")
         .groupBy("word").agg(*(
@@ -134,6 +135,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     trial = ToxicityModel(ExpressionModel.fit(
         [w for w, keep in zip(words, first) if keep], rows["n00"].to_numpy()[first], rows["n01"].to_numpy()[first]))
     other = sample.where("half = 1").mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toPandas()
+    del trial
     final = ToxicityModel(ExpressionModel.fit(
         words, (rows["n00"] + rows["n10"]).to_numpy(), (rows["n01"] + rows["n11"]).to_numpy()))
     toxic = other["toxic"].to_numpy()
