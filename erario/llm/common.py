@@ -47,16 +47,18 @@ def text_pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) ->
             start += size
 
 
-_kept: dict[str, tuple[Any, Any]] = {}
+_kept: list[Any] = [None, None]
 
 
 def kept_in_worker(kind: str, key: Any, make: Callable[[], Any]) -> Any:
-    """The object of this kind that the Python worker made for ``key`` in an
-    earlier task, else a new one in its place. Tasks of a job then share what
-    they learned about words, and a worker holds one object of each kind."""
-    if kind not in _kept or _kept[kind][0] != key:
-        _kept[kind] = (key, make())
-    return _kept[kind][1]
+    """The object that the Python worker made for (``kind``, ``key``) in an
+    earlier task, else a new one. Tasks of a job then share what they learned
+    about words. A worker holds one such object, so the steps of a pipeline do
+    not pile up their tables."""
+    if _kept[0] != (kind, key):
+        _kept[:] = [None, None]
+        _kept[:] = [(kind, key), make()]
+    return _kept[1]
 
 
 class WordTable:
