@@ -9,6 +9,7 @@ import io
 import math
 import os
 import re
+import unicodedata
 from decimal import Decimal
 
 import pyarrow.parquet as pq

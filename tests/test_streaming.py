@@ -39,7 +39,7 @@ def test_streams_resume_after_a_stop(spark, scratch):
             q.stop()
     silver = ss.publish_silver(spark, lake)
     assert silver.count() == len(expected_rows)
-    assert spark.table("silver_db.tb_stg_governo_gastos").count() == len(expected_rows)
+    assert spark.table("silver_db.tb_stg_governo_gastos_stream").count() == len(expected_rows)
     got = as_multiset(silver.select("ano", "mes", "cd_orgao_superior", "vl_pago_r").collect())
     assert got == as_multiset(
         [(2025, 2, 26000, Decimal("1.50"))] * 3 + [(2025, 3, 26000, None)] * 2
