@@ -39,7 +39,8 @@ def _orders(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
     context, gram = np.zeros(len(codes), np.uint64), letter
     for k in range(CONTEXT + 1):
         before = np.concatenate([np.zeros(1, np.uint64), gram[:-1]])
-        longer = before * _PRIME + letter
+        longer = before * _PRIME
+        longer += letter
         yield k, context, gram, longer
         context, gram = before, longer
 
@@ -53,8 +54,9 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: f
 
 def _shares(keys: np.ndarray) -> Iterator[np.ndarray]:
     """Places of the keys in a few disjoint shares, so that sorting needs memory for one."""
+    shares = (keys % np.uint64(SHARES)).astype(np.uint8)
     for share in range(SHARES):
-        yield np.flatnonzero(keys % np.uint64(SHARES) == np.uint64(share))
+        yield np.flatnonzero(shares == share)
 
 
 def _discounted(gram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,7 +100,7 @@ class ExpressionModel:
                 for tables, counts in zip(own, (ordinary, toxic)):
                     tables[k] = _discounted(gram[top], context[top], counts[word[top]].astype(np.float32))
             if k < CONTEXT:
-                inner = np.flatnonzero(place >= k + 1)
+                inner = np.flatnonzero(place >= k + 1).astype(np.int32)
                 keys = longer[inner]
                 kept = np.concatenate([inner[at[np.unique(keys[at], return_index=True)[1]]] for at in _shares(keys)])
                 shared.append(_discounted(gram[kept], context[kept], np.ones(len(kept))))

@@ -135,9 +135,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     trial = ToxicityModel(ExpressionModel.fit(
         [w for w, keep in zip(words, first) if keep], rows["n00"].to_numpy()[first], rows["n01"].to_numpy()[first]))
     other = sample.where("half = 1").mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toPandas()
-    del trial
-    final = ToxicityModel(ExpressionModel.fit(
-        words, (rows["n00"] + rows["n10"]).to_numpy(), (rows["n01"] + rows["n11"]).to_numpy()))
+    ordinary, insulting = (rows["n00"] + rows["n10"]).to_numpy(), (rows["n01"] + rows["n11"]).to_numpy()
+    del trial, rows
+    final = ToxicityModel(ExpressionModel.fit(words, ordinary, insulting))
     toxic = other["toxic"].to_numpy()
     drawn = {t: max(1, int((toxic == t).sum())) for t in (0, 1)}
     weight = np.where(toxic == 1, sizes[1] / drawn[1], sizes[0] / drawn[0]) * len(toxic) / max(1, sizes[0] + sizes[1])
