@@ -13,10 +13,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 CONTEXT = 5
 DISCOUNT = 0.75
-SHARES = 8
+BLOCK = 20_000
 START, END = "\x02", "\x03"
 _PRIME = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -52,26 +53,18 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: f
     return np.where(keys[at] == wanted, values[at], np.float32(missing))
 
 
-def _shares(keys: np.ndarray) -> Iterator[np.ndarray]:
-    """Places of the keys in a few disjoint shares, so that sorting needs memory for one."""
-    shares = (keys % np.uint64(SHARES)).astype(np.uint8)
-    for share in range(SHARES):
-        yield np.flatnonzero(shares == share)
+def _united(known: tuple[np.ndarray, ...] | None, new: tuple[np.ndarray, ...], summed: int) -> tuple[np.ndarray, ...]:
+    """Rows of both, one per key (the first column). The last ``summed`` columns are added up."""
+    columns = new if known is None else tuple(np.concatenate(pair) for pair in zip(known, new))
+    keys, first, place = np.unique(columns[0], return_index=True, return_inverse=True)
+    fixed = len(columns) - summed
+    return keys, *(c[first] for c in columns[1:fixed]), *(np.bincount(place, c, len(keys)) for c in columns[fixed:])
 
 
-def _discounted(gram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+def _discounted(keys: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
     """Kneser-Ney tables of one order, both sorted by hash: discounted share of
     each gram, and the mass each context passes to the shorter one."""
-    parts = [_discounted_share(gram[at], context[at], weight[at]) for at in _shares(context)]
-    keys, share, contexts, passed = (np.concatenate(column) for column in zip(*parts))
-    by_key, by_context = np.argsort(keys), np.argsort(contexts)
-    return keys[by_key], share[by_key], contexts[by_context], passed[by_context]
-
-
-def _discounted_share(gram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    keys, first, place = np.unique(gram, return_index=True, return_inverse=True)
-    count = np.bincount(place, weight, len(keys))
-    contexts, of = np.unique(context[first], return_inverse=True)
+    contexts, of = np.unique(context, return_inverse=True)
     total = np.bincount(of, count, len(contexts))
     cut = np.minimum(count, DISCOUNT)
     passed = np.bincount(of, cut, len(contexts))
@@ -89,22 +82,32 @@ class ExpressionModel:
     letters: int
 
     @classmethod
-    def fit(cls, words: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> "ExpressionModel":
-        """``ordinary`` and ``toxic``: how often each of the distinct words occurs in texts of the class."""
-        codes, word, place = _letters(words)
-        shared: list[tuple[np.ndarray, ...]] = []
-        own: list[dict[int, tuple[np.ndarray, ...]]] = [{}, {}]
-        for k, context, gram, longer in _orders(codes):
-            if k:
-                top = np.flatnonzero((place == k) | ((place > k) & (k == CONTEXT)))
-                for tables, counts in zip(own, (ordinary, toxic)):
-                    tables[k] = _discounted(gram[top], context[top], counts[word[top]].astype(np.float32))
-            if k < CONTEXT:
-                inner = np.flatnonzero(place >= k + 1).astype(np.int32)
-                keys = longer[inner]
-                kept = np.concatenate([inner[at[np.unique(keys[at], return_index=True)[1]]] for at in _shares(keys)])
-                shared.append(_discounted(gram[kept], context[kept], np.ones(len(kept))))
-        return cls(shared, own, len(np.unique(codes)) + 1)
+    def fit(cls, words: pa.StringArray, ordinary: np.ndarray, toxic: np.ndarray) -> "ExpressionModel":
+        """``ordinary`` and ``toxic``: how often each of the distinct words occurs in texts of the class.
+
+        Words are counted in blocks, so memory follows the number of distinct
+        letter sequences and not that of letters.
+        """
+        own: dict[int, tuple[np.ndarray, ...]] = {}
+        inner: dict[int, tuple[np.ndarray, ...]] = {}
+        seen = np.zeros(0, "<u4")
+        for start in range(0, len(words), BLOCK):
+            counts = [c[start:start + BLOCK] for c in (ordinary, toxic)]
+            codes, word, place = _letters(words[start:start + BLOCK].to_pylist())
+            seen = np.union1d(seen, codes)
+            for k, context, gram, longer in _orders(codes):
+                if k:
+                    top = np.flatnonzero((place == k) | ((place > k) & (k == CONTEXT)))
+                    own[k] = _united(own.get(k), (gram[top], context[top], *(c[word[top]] for c in counts)), summed=2)
+                if k < CONTEXT:
+                    at = np.flatnonzero(place >= k + 1)
+                    inner[k] = _united(inner.get(k), (longer[at], gram[at], context[at]), summed=0)
+        shared = []
+        for _, gram, context in inner.values():
+            keys, first, kinds = np.unique(gram, return_index=True, return_counts=True)
+            shared.append(_discounted(keys, context[first], kinds))
+        by_class = [{k: _discounted(keys, context, counts[c]) for k, (keys, context, *counts) in own.items()} for c in (0, 1)]
+        return cls(shared, by_class, len(seen) + 1)
 
     def ratios(self, words: list[str]) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of each word."""

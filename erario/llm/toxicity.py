@@ -126,18 +126,16 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
         .groupBy("word").agg(*(
             F.sum(F.when((F.col("half") == h) & (F.col("toxic") == t), F.col("n")).otherwise(0)).alias(f"n{h}{t}")
             for h in (0, 1) for t in (0, 1)
-        )).toPandas()
+        )).toArrow()
     )
     if not len(rows):
         return ToxicityModel(None)
-    words = rows["word"].tolist()
-    first = rows["n00"].to_numpy() + rows["n01"].to_numpy() > 0
-    trial = ToxicityModel(ExpressionModel.fit(
-        [w for w, keep in zip(words, first) if keep], rows["n00"].to_numpy()[first], rows["n01"].to_numpy()[first]))
-    other = sample.where("half = 1").mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toPandas()
-    ordinary, insulting = (rows["n00"] + rows["n10"]).to_numpy(), (rows["n01"] + rows["n11"]).to_numpy()
-    del trial, rows
-    final = ToxicityModel(ExpressionModel.fit(words, ordinary, insulting))
+    words = rows["word"].combine_chunks()
+    n00, n01, n10, n11 = (rows[c].to_numpy() for c in ("n00", "n01", "n10", "n11"))
+    first = n00 + n01 > 0
+    trial = ToxicityModel(ExpressionModel.fit(words.filter(pa.array(first)), n00[first], n01[first]))
+    other = sample.where("half = 1").mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toArrow()
+    final = ToxicityModel(ExpressionModel.fit(words, n00 + n10, n01 + n11))
     toxic = other["toxic"].to_numpy()
     drawn = {t: max(1, int((toxic == t).sum())) for t in (0, 1)}
     weight = np.where(toxic == 1, sizes[1] / drawn[1], sizes[0] / drawn[0]) * len(toxic) / max(1, sizes[0] + sizes[1])
