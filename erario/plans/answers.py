@@ -9,6 +9,8 @@ file paths are refused. This guards against mistakes; it is not a sandbox.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,20 @@ class NotAQuery(ValueError):
     """The SQL text is empty, not a single query, or uses a refused feature."""
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the ``with`` block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def check_read_only(spark: SparkSession, sql: str) -> str:
     """The trimmed SQL text when it is one read-only query; else NotAQuery."""
     text = (sql or "").strip().rstrip(";").strip()
@@ -44,7 +60,8 @@ def check_read_only(spark: SparkSession, sql: str) -> str:
         plan = parser.parseQuery(text)
     except Exception as e:  # the JVM parse error, whatever its wrapper
         raise NotAQuery(f"not a single query: {e}") from None
-    tree = plan.toString()
+    with _setting(spark, "spark.sql.debug.maxToStringFields", str(2**31 - 1)):  # wide selects are printed whole
+        tree = plan.toString()
     for pattern, reason in _REFUSED_PLAN:
         if pattern.search(tree):
             raise NotAQuery(reason)
@@ -71,7 +88,8 @@ def gold_sql(spark: SparkSession, sql: str, database: str | None = None,
     try:
         if database:
             spark.catalog.setCurrentDatabase(database)
-        df = spark.sql(text)
+        with _setting(spark, "spark.sql.runSQLOnFiles", "false"):  # whatever name a file format goes by
+            df = spark.sql(text)
     finally:
         if database:
             spark.catalog.setCurrentDatabase(previous)

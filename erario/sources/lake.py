@@ -17,6 +17,7 @@ rewritten get no isolation.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -196,21 +197,29 @@ def land_dated(df: DataFrame, root: str, day_cols: Sequence[str] = ("year", "mon
     writer.partitionBy(*day_cols).parquet(root)
 
 
+def plain_location(location: str) -> str:
+    """A folder's location without a local scheme and final slashes, for comparing two."""
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def publish(spark: SparkSession, database: str, table: str, path: str, location: str | None = None,
             fmt: str = "parquet", partitioned: bool = False) -> str:
     """Make a written table queryable as ``database.table``.
 
     Creates the database when needed, then drops and re-creates the external
-    table over ``path``; the data survives the drop. Partitions of a
-    partitioned table are recovered from its folders.
+    table over ``path``; the data survives the drop. Its columns are those of
+    all files, so later ones count too. Partitions of a partitioned table are
+    recovered from its folders. An existing database moves to ``location``.
     """
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        if plain_location(spark.catalog.getDatabase(database).locationUri) != plain_location(location):
+            spark.sql(f"ALTER DATABASE `{database}` SET LOCATION '{location}'")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
+    spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt, mergeSchema="true")
     if partitioned:
         spark.catalog.recoverPartitions(f"{database}.{table}")
     return f"{database}.{table}"

@@ -19,7 +19,7 @@ All take the bronze root written by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -131,9 +131,5 @@ def start_monthly_totals_stream(spark: SparkSession, bronze_root: str, schema: T
 def current_monthly_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Latest version of every group in the changelog (NULL keys included)."""
     log = spark.read.parquet(lake.gold("totais_mensais_log"))
-    w = Window.partitionBy(*TOTAL_KEYS).orderBy(F.col("batch_id").desc())
-    return (
-        log.withColumn("_v", F.row_number().over(w))
-        .where(F.col("_v") == 1)
-        .select(*TOTAL_KEYS, "total_empenhado", "total_pago", "linhas")
-    )
+    latest = F.max_by(F.struct("total_empenhado", "total_pago", "linhas"), "batch_id").alias("latest")
+    return log.groupBy(*TOTAL_KEYS).agg(latest).select(*TOTAL_KEYS, "latest.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from erario import run
 from erario.functions.text import ERROR_PREFIX, FOUND_PREFIX, NO_DATA_REPLY
@@ -137,3 +138,16 @@ def test_question_answer_runtime_error_reply(spark, gold):
         pytest.skip("division by zero only fails in ANSI mode")
     got = answers.question_answer(spark, "SELECT sum(vl_pago_r) / 0 FROM ft_despesas").first()["resposta"]
     assert got.startswith(ERROR_PREFIX)
+
+
+def test_gold_sql_refuses_calls_after_many_columns(spark, gold):
+    wide = ", ".join(f"{i} AS c{i}" for i in range(40))
+    with pytest.raises(answers.NotAQuery):
+        answers.gold_sql(spark, f"SELECT {wide}, reflect('java.lang.System', 'nanoTime')")
+
+
+def test_gold_sql_reads_no_files_by_format_class(spark, gold, sf001):
+    source = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
+    with pytest.raises(AnalysisException):
+        answers.gold_sql(spark, f"SELECT * FROM `{source}`.`{sf001}/region.parquet`")
+    assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"

@@ -14,7 +14,7 @@ from erario.operators.cleaning import load_audit_columns, typed_projection
 from erario.plans import approx, quality
 from erario.plans.answers import error_answer, query_answer
 from erario.sources.csv_files import csv_folder_lines
-from erario.sources.lake import partition_overwrite
+from erario.sources.lake import partition_overwrite, publish
 from erario.sources.tables import gold_fact
 from tests.conftest import as_multiset
 
@@ -62,3 +62,17 @@ def test_partition_with_another_type_is_refused(spark, scratch):
     with pytest.raises(TypeError):
         partition_overwrite(month.select(F.col("x").cast("string").alias("x"), F.lit(2).alias("mes")), path, ["mes"])
     assert spark.read.parquet(path).count() == 3
+
+
+def test_published_table_has_the_columns_of_later_months(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    path = os.path.join(root, "fact")
+    partition_overwrite(spark.sql("select 1 as x, 1 as mes"), path, ["mes"])
+    partition_overwrite(spark.sql("select 2 as x, 'new' as y, 2 as mes"), path, ["mes"])
+    try:
+        for home in ("first", "second"):
+            name = publish(spark, "moved_db", "fact", path, os.path.join(root, home), partitioned=True)
+            assert spark.catalog.getDatabase("moved_db").locationUri.endswith(home)
+        assert as_multiset(spark.table(name).select("x", "y", "mes").collect()) == as_multiset([(1, None, 1), (2, "new", 2)])
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS moved_db CASCADE")
