@@ -66,7 +66,7 @@ def word_signs(expressions: ExpressionModel, words: list[str]) -> list[float]:
 
 
 def _kept_table(model: ToxicityModel) -> WordTable:
-    return kept_in_worker("word signs", model.name, lambda: WordTable(lambda words: word_signs(model.expressions, words), 1_000_000))
+    return kept_in_worker("word signs", model.name, lambda: WordTable(lambda words: word_signs(model.expressions, words)))
 
 
 def _curve(difference: np.ndarray) -> np.ndarray:
