@@ -11,7 +11,9 @@ Layout under one lake root::
 
 Parquet is the default format; a caller with Delta on the classpath passes
 ``fmt="delta"``. Parquet overwrites are not atomic: readers of a table being
-rewritten get no isolation.
+rewritten get no isolation. A snapshot notes its columns in a ``_columns``
+folder beside the tables first, so a stopped overwrite can be run again
+without forgetting older columns.
 """
 
 from __future__ import annotations
@@ -126,14 +128,26 @@ def align_to_existing(df: DataFrame, old: T.StructType | None) -> DataFrame:
     return df.select(*cols)
 
 
+def noted_columns(path: str) -> str:
+    """Folder of the empty Parquet table that holds a snapshot's columns while it is rewritten."""
+    parent, _, table = path.rstrip("/").rpartition("/")
+    return f"{parent}/_columns/{table}"
+
+
 def snapshot_overwrite(df: DataFrame, path: str, fmt: str = "parquet", sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows of a table; its schema may only grow.
 
     New columns are added, old columns absent from ``df`` stay as NULL, and a
-    type conflict fails without touching the table. Returns the written rows'
-    DataFrame as aligned (lazy).
+    type conflict fails without touching the table. That also holds for the run
+    after one that was stopped half-way. Returns the written rows' DataFrame as
+    aligned (lazy).
     """
-    aligned = align_to_existing(df, existing_schema(df.sparkSession, path, fmt))
+    spark = df.sparkSession
+    noted = noted_columns(path)
+    old = existing_schema(spark, path, fmt)
+    aligned = align_to_existing(df, existing_schema(spark, noted) if old is None else old)
+    if fmt == "parquet":  # the overwrite removes the old files before the new ones are complete
+        spark.createDataFrame([], aligned.schema).write.mode("overwrite").parquet(noted)
     if sort_by:
         aligned = aligned.orderBy(*sort_by)
     aligned.write.format(fmt).mode("overwrite").save(path)

@@ -40,6 +40,17 @@ def test_snapshot_type_conflict_fails_and_keeps_table(spark, lake):
     assert [tuple(r) for r in lk.read_table(spark, path).collect()] == [(1,)]
 
 
+def test_snapshot_keeps_old_columns_after_a_stopped_overwrite(spark, lake):
+    path = lake.silver
+    lk.snapshot_overwrite(spark.createDataFrame([(1, "x")], "a int, b string"), path)
+    stop = F.udf(lambda a: 1 // (a - 2), "int")  # the write fails after the old files are gone
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        lk.snapshot_overwrite(spark.createDataFrame([(2,)], "a int").select(stop("a").alias("a")), path)
+    assert lk.existing_schema(spark, path) is None
+    lk.snapshot_overwrite(spark.createDataFrame([(3,)], "a int"), path)
+    assert [r.asDict() for r in lk.read_table(spark, path).collect()] == [{"a": 3, "b": None}]
+
+
 def _fact_row(ano, mes, pago, stamp=dt.datetime(2025, 1, 1)):
     return (ano, mes, 1, 2, 3, 4, None, None, Decimal(pago), None, None, None, stamp)
 
