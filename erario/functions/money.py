@@ -43,3 +43,9 @@ def format_brl(value: Column) -> Column:
     v = value.cast("decimal(38,2)")
     grouped = F.translate(F.format_number(F.abs(v), 2), ",.", ".,")
     return F.when(v.isNotNull(), F.concat(F.lit("R$ "), F.when(v < 0, F.lit("-")).otherwise(F.lit("")), grouped))
+
+
+def staging_amount(text: Column) -> Column:
+    """Amount text of a CSV file as double: '.' dropped, ',' as the decimal
+    point; NULL when that is no number."""
+    return F.translate(text, ",.", ".").try_cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import parse_code
-from erario.functions.money import parse_brl
+from erario.functions.money import parse_brl, staging_amount
 from erario.functions.names import normalized_name, silver_name, staging_name
 from erario.functions.periods import period_month, period_year
 from erario.functions.text import plain_path
@@ -132,11 +132,11 @@ def load_audit_columns(df: DataFrame, loaded_at: dt.datetime | None = None) -> D
 def staging_amount_to_double(df: DataFrame, column: str = "valor_empenhado") -> DataFrame:
     """Opt-in staging conversion of one amount column to double: '.' dropped,
     ',' as the decimal point; unreadable text becomes NULL. No-op when the
-    column is absent."""
+    column is absent. A load of CSV files rejects such a file instead: name the
+    column in ``amounts`` of :func:`erario.plans.ingestion.csv_to_staging`."""
     if column not in df.columns:
         return df
-    value = F.translate(F.col(f"`{column}`"), ",.", ".").try_cast("double")
-    return df.withColumn(column, value)
+    return df.withColumn(column, staging_amount(F.col(f"`{column}`")))
 
 
 def abbreviate_columns(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ extraction day's folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,19 @@ def append_parquet(path: str) -> Callable[[DataFrame], None]:
 
 
 def csv_to_staging(lines: DataFrame, write: Callable[[DataFrame], None],
-                   loaded_at: dt.datetime | None = None, input_folder: str = INPUT_FOLDER) -> DataFrame:
+                   loaded_at: dt.datetime | None = None, input_folder: str = INPUT_FOLDER,
+                   amounts: Sequence[str] = ()) -> DataFrame:
     """Load the accepted CSV files into staging; returns the file report.
 
     ``lines`` are the input area's lines (see
     :func:`erario.sources.csv_files.csv_folder_lines`); ``write`` appends the
     staging rows, e.g. :func:`append_parquet` or a JDBC append. Rejected and
-    ignored files are reported and left out; the others load whole.
+    ignored files are reported and left out; the others load whole. The columns
+    in ``amounts`` (staging names, e.g. ``valor_empenhado_(r$)``) are stored as double,
+    and a file with an unreadable one is rejected.
     """
-    write(staging_rows(lines, loaded_at or run_time(), input_folder))
-    return file_report(lines, input_folder)
+    write(staging_rows(lines, loaded_at or run_time(), input_folder, amounts))
+    return file_report(lines, input_folder, amounts)
 
 
 def staging_to_bronze(staging: DataFrame, bronze_root: str, run_date: dt.date | str | None = None,

@@ -9,19 +9,24 @@ File rules: only ``*.csv`` files (any case) directly inside ``entrada/`` are
 taken. Text is Latin-1, ``;`` separated with ``"`` quotes; a final carriage
 return is dropped. A file is rejected when a data line has a different
 number of fields than its header, or a header (after the staging rename)
-is not one of the 27 known staging names. Columns align by name, so files
-may order or omit columns freely.
+is not one of the 27 known staging names. A caller may name amount columns
+that become numbers; a text in them that is no number rejects its file too.
+Columns align by name, so files may order or omit columns freely.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.config import checkpoint_dir
+from erario.functions.money import staging_amount
 from erario.functions.names import staging_name
+from erario.operators.joins import bounded_broadcast
 from erario.operators.partitioning import spread_thin_input
 from erario.schema import RAW_HEADERS
 
@@ -29,6 +34,8 @@ from erario.schema import RAW_HEADERS
 INPUT_FOLDER = "entrada"
 STAGING_NAMES = tuple(staging_name(h) for h in RAW_HEADERS)
 ENCODING = "ISO-8859-1"
+# Files whose column names, about 1 KB each, may be shipped to every task.
+MAX_BROADCAST_FILES = 100_000
 
 # ';' outside double quotes (an even number of quotes follows it).
 _FIELD_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
@@ -70,15 +77,34 @@ def _parsed(csv_lines: DataFrame) -> DataFrame:
     return csv_lines.select("caminho", "linha", split_fields(line_text(F.col("conteudo"))).alias("campos"))
 
 
-def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataFrame:
+def _headers(parsed: DataFrame) -> DataFrame:
+    """Staging names of every file's columns, in file order."""
+    return parsed.where(F.col("linha") == 1).select("caminho", F.transform("campos", staging_column).alias("nomes"))
+
+
+def _with_names(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Data lines with the column names of their file. ``files`` is computed
+    once and broadcast after a check of its size, so lines are not shuffled and
+    one huge file is not gathered into one task."""
+    checkpoint_dir(files.sparkSession)
+    return parsed.where(F.col("linha") > 1).join(bounded_broadcast(files.checkpoint(), MAX_BROADCAST_FILES), "caminho")
+
+
+def _unread_amounts(parsed: DataFrame, headers: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per file: data lines with a text in an amount column that is no number."""
+    fields = [F.get("campos", F.array_position("nomes", F.lit(c)).cast("int") - 1) for c in amounts]
+    unread = F.exists(F.array(*fields), lambda v: v.isNotNull() & (v != "") & staging_amount(v).isNull())
+    return _with_names(parsed, headers).groupBy("caminho").agg(F.count_if(unread).alias("ilegiveis"))
+
+
+def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER, amounts: Sequence[str] = ()) -> DataFrame:
     """Status of every file: ``loaded`` (with its data line count), ``ignored``
     or ``rejected`` (with the reason). Paths are relative to the input area's
-    parent, e.g. ``entrada/202503_gastos.csv``."""
+    parent, e.g. ``entrada/202503_gastos.csv``. ``amounts`` are the staging
+    names of columns that must hold numbers."""
     parsed = _parsed(csv_lines)
     files = csv_lines.select("caminho").distinct()
-    headers = parsed.where(F.col("linha") == 1).select(
-        "caminho", F.transform("campos", staging_column).alias("nomes")
-    )
+    headers = _headers(parsed)
     data = (
         parsed.where(F.col("linha") > 1)
         .groupBy("caminho")
@@ -90,6 +116,10 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataF
     )
     known = F.array(*[F.lit(n) for n in STAGING_NAMES])
     joined = files.join(headers, "caminho", "left").join(data, "caminho", "left")
+    if amounts:
+        joined = joined.join(_unread_amounts(parsed, headers, amounts), "caminho", "left")
+    else:
+        joined = joined.withColumn("ilegiveis", F.lit(0))
     taken = F.col("caminho").rlike(taken_path(input_folder))
     width = F.size("nomes")
     unknown = F.filter("nomes", lambda n: ~F.array_contains(known, n))
@@ -102,6 +132,7 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataF
         .when(F.size(unknown) > 0, F.lit("rejected"))
         .when(repeated, F.lit("rejected"))
         .when(bad_width, F.lit("rejected"))
+        .when(F.col("ilegiveis") > 0, F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
     motivo = (
@@ -116,6 +147,7 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataF
                 F.col("max_campos").cast("string"), F.lit(" fields; header has "), width.cast("string"),
             ),
         )
+        .when(F.col("ilegiveis") > 0, F.concat(F.lit("data lines with unreadable amounts: "), F.col("ilegiveis").cast("string")))
     )
     return joined.select(
         "caminho",
@@ -126,34 +158,23 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER) -> DataF
 
 
 def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None,
-                 input_folder: str = INPUT_FOLDER) -> DataFrame:
+                 input_folder: str = INPUT_FOLDER, amounts: Sequence[str] = ()) -> DataFrame:
     """Data lines of the loaded files as staging rows.
 
-    Columns: the 27 staging names (text; empty fields as NULL, absent columns
-    as NULL), ``load_timestamp`` and ``source_file_name`` (base name). Files
-    share a handful of header layouts, so each line is joined to a compact
-    file -> layout id map and then to the tiny table of layouts; both are
-    small enough for adaptive execution to broadcast, so lines are not
-    shuffled. Distinct layouts must get distinct ids (checked).
+    Columns: the 27 staging names (text, those of ``amounts`` double; empty
+    fields and absent columns as NULL), ``load_timestamp`` and
+    ``source_file_name`` (base name).
     """
-    loaded = file_report(csv_lines, input_folder).where(F.col("status") == "loaded").select("caminho")
+    loaded = file_report(csv_lines, input_folder, amounts).where(F.col("status") == "loaded").select("caminho")
     parsed = _parsed(csv_lines)
-    headers = parsed.where(F.col("linha") == 1).select(
-        "caminho", F.transform("campos", staging_column).alias("nomes")
-    )
-    headers = headers.withColumn("layout", F.xxhash64("nomes"))
-    layouts = headers.select("layout", "nomes").distinct()
-    clash = layouts.groupBy("layout").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not clash.isEmpty():
-        raise ValueError("two header layouts share a layout id")
-    files = headers.select("caminho", "layout").join(loaded, "caminho")
-    rows = parsed.where(F.col("linha") > 1).join(files, "caminho").join(layouts, "layout")
+    rows = _with_names(parsed, _headers(parsed).join(loaded, "caminho"))
     by_name = F.map_from_arrays(F.col("nomes"), F.col("campos"))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
     cols = []
     for name in STAGING_NAMES:
         v = F.try_element_at(by_name, F.lit(name))
-        cols.append(F.when(v != "", v).alias(name))
+        text = F.when(v != "", v)
+        cols.append((staging_amount(text) if name in amounts else text).alias(name))
     return rows.select(
         *cols,
         stamp.alias("load_timestamp"),

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from erario.plans import jobs
 from erario.plans.ingestion import append_parquet, csv_to_staging, staging_to_bronze
 from erario.sources import lake as lk
+from erario.sources import tables
 from erario.sources.bronze import bronze_schema, read_landed, read_landed_day
 from erario.sources.csv_files import csv_folder_lines
+from erario.sources.csv_lines import file_report, staging_rows
 from erario.sources.lake import Lake
 
 HEADER = "Ano e mês do lançamento;Código Órgão Superior;Nome Órgão Superior;Valor Pago (R$)"
@@ -107,3 +109,35 @@ def test_folder_lines_keep_bytes_and_numbers_across_splits(spark, scratch):
     assert [r["linha"] for r in got] == list(range(1, len(lines) + 1))
     assert [bytes(r["conteudo"]) for r in got] == lines
     assert {r["caminho"] for r in got} == {"entrada/grande.csv"}
+
+
+def test_unreadable_amounts_reject_their_file(spark, scratch):
+    root = os.path.join(scratch, "ingest", uuid.uuid4().hex[:8])
+    # made-up expenditure files for the test
+    _write(f"{root}/entrada/a.csv", "Valor Empenhado (R$);Código Órgão Superior\n1.500,50;1\n;2\n")
+    _write(f"{root}/entrada/b.csv", "Código Órgão Superior;Valor Empenhado (R$)\n3;10,00\n4;dez\n5;R$ 1,00\n")
+    _write(f"{root}/entrada/c.csv", "Código Órgão Superior\n6\n")
+    lines = csv_folder_lines(spark, f"{root}/entrada")
+    amount = "valor_empenhado_(r$)"
+    report = csv_to_staging(lines, append_parquet(f"{root}/staging"), amounts=[amount])
+    assert {r["caminho"]: (r["status"], r["linhas"], r["motivo"]) for r in report.collect()} == {
+        "entrada/a.csv": ("loaded", 2, None),
+        "entrada/b.csv": ("rejected", 0, "data lines with unreadable amounts: 2"),
+        "entrada/c.csv": ("loaded", 1, None),
+    }
+    staged = spark.read.parquet(f"{root}/staging").select("código_órgão_superior", F.col(f"`{amount}`"))
+    assert sorted(tuple(r) for r in staged.collect()) == [("1", 1500.5), ("2", None), ("6", None)]
+    # without named amount columns the text is kept as it is
+    assert file_report(lines).where("status = 'loaded'").count() == 3
+
+
+def test_staging_rows_do_not_shuffle_lines_by_file(spark, sf001):
+    lines = tables.read(spark, sf001, "csv_linhas")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = staging_rows(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
