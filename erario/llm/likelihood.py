@@ -5,9 +5,9 @@ vocabulary of a gated recurrent model (see ``recurrent_model``); every other
 word is one unknown token there, whose probability is shared out by the words'
 own smoothed counts, so each text gets a complete probability.
 
-The model is trained where the texts are: tasks take segments spaced evenly over
-every training text, start from the same weights, and their results are averaged
-by the number of segments. Every round uses other texts.
+The model is trained where the texts are, on every word and end of every training
+text: tasks start from the same weights, and their results are averaged by the
+number of tokens. Every round uses other texts.
 
 Only a bounded head of the count table travels to the tasks. Rarer words are
 looked up with a join, keyed by a 64-bit hash of the word.
@@ -30,12 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.common import text_pieces, written
-from erario.llm.recurrent_model import VOCABULARY, WINDOW, RecurrentModel
+from erario.llm.recurrent_model import VOCABULARY, RecurrentModel
 
 HEAD = 250_000  # most frequent words sent to every task
 SMOOTHING = 0.1
-SEGMENT = 2 * WINDOW
-SPACING = 1024  # a training segment starts every so many tokens
+TRAINED_AT_ONCE = 2_000_000  # tokens that a task holds while it trains
 ROUNDS = 2
 BLOCK = 16_384  # weights per row when rounds are averaged
 END = b""  # the end of a text, as a word
@@ -90,23 +89,27 @@ def _trained(texts: DataFrame, head, model: RecurrentModel, turn: int) -> Recurr
     shapes = {k: v.shape for k, v in model.weights.items()}
     sent = texts.sparkSession.sparkContext.broadcast(model.weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        texts, size = [], 0
         for batch in text_pieces(batches):
             for text in batch.column("text").to_pylist()[turn::ROUNDS]:
-                words = words_of(text)
-                for begin in range(0, len(words), SPACING):
-                    part = _known(head.value.places(words[begin:begin + SEGMENT]))
-                    if len(part) == SEGMENT:
-                        rows.append(part)
-        if not rows:
-            return
+                texts.append(_known(head.value.places(words_of(text))).astype(np.int16))
+                size += len(texts[-1])
+                if size >= TRAINED_AT_ONCE:
+                    yield texts
+                    texts, size = [], 0
+        if texts:
+            yield texts
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = RecurrentModel({k: v.copy() for k, v in sent.value.items()})
-        own.train(np.stack(rows))
-        flat = np.concatenate([own.weights[k].ravel() for k in shapes]).astype(np.float64) * len(rows)
+        n = own.train(parts(batches))
+        if not n:
+            return
+        flat = np.concatenate([own.weights[k].ravel() for k in shapes]).astype(np.float64) * n
         blocks = [flat[i:i + BLOCK] for i in range(0, len(flat), BLOCK)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(blocks)), pa.int32()), pa.array([len(rows)] * len(blocks), pa.int64()), pa.array(blocks, pa.list_(pa.float64()))],
+            [pa.array(range(len(blocks)), pa.int32()), pa.array([n] * len(blocks), pa.int64()), pa.array(blocks, pa.list_(pa.float64()))],
             names=["block", "n", "total"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -114,8 +117,8 @@ def _trained(texts: DataFrame, head, model: RecurrentModel, turn: int) -> Recurr
         n = sum(table.column("n").to_pylist())
         return pa.table({"block": table.column("block")[:1], "mean": pa.array([total / n], pa.list_(pa.float64()))})
 
-    parts = texts.mapInArrow(run, "block int, n long, total array<double>")
-    means = parts.groupBy("block").applyInArrow(add, "block int, mean array<double>").orderBy("block").collect()
+    trained = texts.mapInArrow(run, "block int, n long, total array<double>")
+    means = trained.groupBy("block").applyInArrow(add, "block int, mean array<double>").orderBy("block").collect()
     if not means:
         return model
     flat, at, weights = np.concatenate([r["mean"] for r in means]).astype(np.float32), 0, {}

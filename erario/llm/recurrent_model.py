@@ -9,6 +9,7 @@ at the edge of a window, while the state runs on into the next one.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -28,6 +29,24 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """In place; a product with ones sums rows faster than ``sum``."""
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
+
+
+def _on_lanes(texts: list[np.ndarray], lanes: int) -> list[list[int]]:
+    """The places of the texts, dealt to lanes of about equal length."""
+    queue = [(0, lane) for lane in range(lanes)]
+    rows: list[list[int]] = [[] for _ in range(lanes)]
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        length, lane = heapq.heappop(queue)
+        rows[lane].append(i)
+        heapq.heappush(queue, (length + len(texts[i]), lane))
+    return rows
+
+
 class RecurrentModel:
     """Weights by name: ``x`` input rows of the three gates, ``u`` state to gates,
     ``c``/``cb`` class scores, ``w``/``wb`` word scores within each class."""
@@ -73,12 +92,7 @@ class RecurrentModel:
         lanes; the state runs through all windows of a text and restarts with the next."""
         out = np.zeros(len(texts))
         lanes = max(1, min(lanes, len(texts)))
-        queue = [(0, lane) for lane in range(lanes)]
-        rows: list[list[int]] = [[] for _ in range(lanes)]
-        for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-            length, lane = heapq.heappop(queue)
-            rows[lane].append(i)
-            heapq.heappush(queue, (length + len(texts[i]), lane))
+        rows = _on_lanes(texts, lanes)
         sizes = np.array([sum(len(texts[i]) for i in row) for row in rows])
         rows = [rows[lane] for lane in np.argsort(-sizes, kind="stable")]
         sizes = -np.sort(-sizes)
@@ -105,62 +119,107 @@ class RecurrentModel:
             out += np.bincount(np.concatenate(whose), likely, len(texts))
         return out
 
-    def gradients(self, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """One window (time by lane): the state after it, and mean gradients of the loss."""
+    def gradients(self, state: np.ndarray, tokens: np.ndarray, goes_on: np.ndarray | None = None,
+                  sizes: np.ndarray | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """One window (time by lane): the state after it, and mean gradients of the loss.
+        The state restarts where ``goes_on`` is 0; only the first ``sizes`` tokens of a lane count."""
         w, steps, lanes = self.weights, *tokens.shape
         states, kept = [], []
         for t in range(steps):
+            if goes_on is not None:
+                state = state * goes_on[t, :, None]
             states.append(state)
             after, *parts = self.step(state, tokens[t])
             kept.append(parts)
             state = after
         flat, seen = tokens.reshape(-1), np.concatenate(states)
-        n = len(flat)
-        classes = flat // WORDS
-        g = {k: np.zeros_like(v) for k, v in w.items()}
-        d_class = np.exp(_log_softmax(seen @ w["c"] + w["cb"]))
-        d_class[np.arange(n), classes] -= 1
-        g["c"], g["cb"] = seen.T @ d_class / n, d_class.mean(0)
-        d_seen = d_class @ w["c"].T
-        order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(edges)):
-            rows = order[edges[k]:edges[k + 1]]
-            d_word = np.exp(_log_softmax(seen[rows] @ w["w"][k] + w["wb"][k]))
-            d_word[np.arange(len(rows)), flat[rows] % WORDS] -= 1
-            g["w"][k], g["wb"][k] = seen[rows].T @ d_word / n, d_word.sum(0) / n
-            d_seen[rows] += d_word @ w["w"][k].T
+        d_seen = np.zeros((steps * lanes, HIDDEN), seen.dtype)
+        real = np.arange(len(flat)) if sizes is None else np.flatnonzero(np.arange(steps)[:, None] < sizes)
+        n = len(real)
+        # Sorted by word, the tokens of a class stand together.
+        real = real[np.argsort(flat[real].astype(np.int16), kind="stable")]
+        ranked, seen = flat[real], seen[real]
+        classes = ranked // WORDS
+        every = np.arange(n)
+        d_class = _softmax(seen @ w["c"] + w["cb"])
+        d_class[every, classes] -= 1
+        edges = np.searchsorted(classes, np.arange(CLASSES + 1))
+        groups = [(k, slice(edges[k], edges[k + 1])) for k in np.flatnonzero(np.diff(edges)).tolist()]
+        d_word = w["wb"][classes]
+        for k, own in groups:
+            d_word[own] += seen[own] @ w["w"][k]
+        d_word = _softmax(d_word)
+        d_word[every, ranked % WORDS] -= 1
+        g = {"c": seen.T @ d_class / n, "cb": d_class.mean(0), "w": np.zeros_like(w["w"]), "wb": np.zeros_like(w["wb"]), "x": np.zeros_like(w["x"])}
+        d_own = d_class @ w["c"].T
+        for k, own in groups:
+            g["w"][k] = seen[own].T @ d_word[own]
+            g["wb"][k] = d_word[own].sum(0)
+            d_own[own] += d_word[own] @ w["w"][k].T
+        g["w"] /= n
+        g["wb"] /= n
+        d_seen[real] = d_own
         d_seen = d_seen.reshape(steps, lanes, HIDDEN)
-        d_gates = np.zeros((steps, lanes, 3 * HIDDEN), np.float32)
-        carried = np.zeros((lanes, HIDDEN), np.float32)
+        d_gates = np.zeros((steps, lanes, 3 * HIDDEN), seen.dtype)
+        d_passed = np.zeros_like(d_gates)
+        carried = np.zeros((lanes, HIDDEN), seen.dtype)
         for t in reversed(range(steps)):
             reset, keep, new, passed = kept[t]
             d_new = carried * (1 - keep) * (1 - new * new)
-            d_keep = carried * (states[t] - new) * keep * (1 - keep)
-            d_reset = d_new * passed * reset * (1 - reset)
-            d_gates[t] = np.concatenate([d_reset, d_keep, d_new], axis=1)
-            d_passed = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-            g["u"] += states[t].T @ d_passed / n
-            carried = carried * keep + d_passed @ w["u"].T + d_seen[t]
-        order = np.argsort(flat, kind="stable")
-        ranked = flat[order]
+            d_gates[t, :, :HIDDEN] = d_passed[t, :, :HIDDEN] = d_new * passed * reset * (1 - reset)
+            d_gates[t, :, HIDDEN:2 * HIDDEN] = d_passed[t, :, HIDDEN:2 * HIDDEN] = carried * (states[t] - new) * keep * (1 - keep)
+            d_gates[t, :, 2 * HIDDEN:], d_passed[t, :, 2 * HIDDEN:] = d_new, d_new * reset
+            carried = carried * keep + d_passed[t] @ w["u"].T + d_seen[t]
+            if goes_on is not None:
+                carried *= goes_on[t, :, None]
+        g["u"] = np.concatenate(states).T @ d_passed.reshape(-1, 3 * HIDDEN) / n
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        g["x"][ranked[first]] = np.add.reduceat(d_gates.reshape(n, -1)[order], first) / n
+        g["x"][ranked[first]] = np.add.reduceat(d_gates.reshape(-1, 3 * HIDDEN)[real], first) / n
         return state, g
 
-    def train(self, segments: np.ndarray, least_steps: int = 40, lanes: int = 128, rate: float = 0.02) -> None:
-        """Adam over equally long segments (one per row), window by window."""
+    def train(self, parts: Iterable[list[np.ndarray]], least_steps: int = 40, lanes: int = 128, rate: float = 0.02) -> int:
+        """Adam over every token of whole texts, window by window; gives their number.
+
+        Texts lie end to end on parallel lanes. The state runs through all windows
+        of a text and restarts with the next. Where long texts outlast the other
+        lanes, a step waits until half a window's usual tokens have been seen.
+        """
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        draw, step = np.random.default_rng(len(segments)), 0
-        while step < least_steps:
-            for rows in np.array_split(draw.permutation(len(segments)), max(1, len(segments) // lanes)):
-                state = np.zeros((len(rows), HIDDEN), np.float32)
-                for begin in range(0, segments.shape[1], WINDOW):
-                    state, found = self.gradients(state, np.ascontiguousarray(segments[rows, begin:begin + WINDOW].T))
-                    step += 1
-                    for k, g in found.items():
-                        mean[k] += 0.1 * (g - mean[k])
-                        square[k] += 0.01 * (g * g - square[k])
-                        size = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                        self.weights[k] -= size * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        draw, step, trained = np.random.default_rng(7), 0, 0
+
+        def move(found: dict[str, np.ndarray]) -> None:
+            size = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for k, g in found.items():
+                mean[k] += 0.1 * (g - mean[k])
+                square[k] += 0.01 * (g * g - square[k])
+                self.weights[k] -= size * mean[k] / (np.sqrt(square[k]) + 1e-6)
+
+        for texts in parts:
+            rows = [draw.permutation(row) for row in _on_lanes(texts, min(lanes, len(texts)))]
+            rows.sort(key=lambda row: -sum(len(texts[i]) for i in row))
+            sizes = np.array([sum(len(texts[i]) for i in row) for row in rows])
+            order = np.concatenate(rows)
+            tokens = np.concatenate([texts[i] for i in order])
+            goes_on = np.ones(len(tokens), np.float32)
+            goes_on[np.cumsum([0, *(len(texts[i]) for i in order[:-1])])] = 0
+            starts, least = np.cumsum(sizes) - sizes, min(len(tokens), len(rows) * WINDOW) // 2
+            trained += len(tokens)
+            while True:
+                state, waiting, seen = np.zeros((len(rows), HIDDEN), np.float32), {}, 0
+                for begin in range(0, int(sizes[0]), WINDOW):
+                    left = np.minimum(sizes[sizes > begin] - begin, WINDOW)
+                    at = np.minimum(starts[: len(left)] + begin + np.arange(left.max())[:, None], len(tokens) - 1)
+                    state, found = self.gradients(state[: len(left)], tokens[at], goes_on[at], left)
+                    n = int(left.sum())
+                    if seen or n <= least:
+                        waiting = {k: waiting.get(k, 0) + g * n for k, g in found.items()}
+                        found = {k: g / (seen + n) for k, g in waiting.items()}
+                    seen += n
+                    if seen > least or begin + WINDOW >= sizes[0]:
+                        step += 1
+                        move(found)
+                        waiting, seen = {}, 0
+                if step >= least_steps:
+                    break
+        return trained

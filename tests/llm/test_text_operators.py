@@ -142,6 +142,32 @@ def test_likelihood_base_and_model(spark):
     assert sum(r["score"] for r in unseen) > 0.9 * sum(r["base_score"] for r in unseen)  # the state knows which half of the words to expect
 
 
+def test_likelihood_learns_from_short_texts_and_ends(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcd") for _ in range(rng.randint(1, 12))) + " stop" for _ in range(300)]
+    rows = likelihood.score_documents(_docs(spark, texts), F.col("doc_id") >= 250).where("held_out").collect()
+    assert sum(r["score"] for r in rows) > 0.9 * sum(r["base_score"] for r in rows)  # every text ends after "stop", and only there
+
+
+def test_recurrent_gradients_restart_with_each_text():
+    model = RecurrentModel.start(np.ones(VOCABULARY))
+    model.weights = {k: (v.astype(np.float64) + np.random.default_rng(1).normal(0, 0.1, v.shape)) for k, v in model.weights.items()}
+    texts = [np.random.default_rng(n).integers(0, VOCABULARY, n) for n in (2, 4, 3)]
+    tokens = np.zeros((6, 2), np.int64)
+    tokens[:, 0], tokens[:3, 1] = np.concatenate(texts[:2]), texts[2]
+    goes_on = np.ones((6, 2))
+    goes_on[0] = goes_on[2, 0] = 0
+    _, found = model.gradients(np.zeros((2, HIDDEN)), tokens, goes_on, np.array([6, 3]))
+    loss = lambda: -model.score_texts(texts).sum() / 9
+    for name, at in (("u", (2, 7)), ("u", (3, 40)), ("x", (texts[1][0], 20)), ("cb", (5,)), ("w", (texts[2][1] // WORDS, 3, 5))):
+        weight, kept = model.weights[name], model.weights[name][at]
+        weight[at] = kept + 1e-4
+        more = loss()
+        weight[at] = kept - 1e-4
+        assert found[name][at] == pytest.approx((more - loss()) / 2e-4, rel=1e-2, abs=1e-7)
+        weight[at] = kept
+
+
 def test_recurrent_gradients_match_differences():
     model = RecurrentModel.start(np.ones(VOCABULARY))
     model.weights = {k: (v.astype(np.float64) + np.random.default_rng(1).normal(0, 0.1, v.shape)) for k, v in model.weights.items()}
