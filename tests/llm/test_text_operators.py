@@ -81,6 +81,13 @@ def test_alignment_needs_order():
     assert not near_copies.aligned(a, np.roll(a, 50)) and not near_copies.aligned(a, a[:70])
 
 
+def test_alignment_survives_a_missing_repeated_line():
+    line, text = np.arange(15), np.arange(100, 500).reshape(10, 40)
+    a = np.concatenate([np.concatenate([line, part]) for part in text]).astype(np.uint32)
+    assert near_copies.aligned(a, a[15:]) and near_copies.aligned(a[15:], a)
+    assert not near_copies.aligned(a, np.roll(a, 275))
+
+
 def test_token_counts_and_files_match_the_library(spark):
     encoder = token_files.load_tokenizer(open(tokenizer_file(BYTE_BPE), encoding="utf-8").read())
     ids = [encoder.encode(t or "", add_special_tokens=False).ids for t in ODD]
