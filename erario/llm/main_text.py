@@ -4,9 +4,13 @@ Every paragraph earns points for its length and its commas, less the share of
 its letters inside links, and passes them to its parent and, halved, to the
 element above. The element with most points is the container of the article; an
 ``article`` or ``main`` element around it takes its place. Siblings that score
-like text are kept as well. Elements that never hold the article (menus,
-headers, footers, forms, scripts, adverts, notices, comments) are left out by
-their tag, role, class or id before scoring.
+like text are kept as well; without an ``article`` or ``main`` element these
+include headings and short texts that are not links. Scripts and other unseen
+parts are never read. Elements that usually stand around the article (menus,
+headers, footers, forms, adverts, notices, comments) are left out by their tag,
+role, class or id before scoring, unless the article is inside: they hold an
+``article`` or ``main`` element or most of the points of the page's paragraphs,
+and no ``article`` or ``main`` element with text stands clear of them.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined in page order by one space.
@@ -30,8 +34,9 @@ from erario.llm.common import text_pieces
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
-NEVER_TEXT = frozenset(
-    "head script style noscript template iframe object svg canvas nav header footer aside form button select textarea menu dialog".split())
+NEVER_TEXT = frozenset("head script style noscript template iframe object svg canvas button select textarea".split())
+AROUND_TAGS = frozenset("nav header footer aside form menu dialog".split())
+ARTICLE = ("article", "main")
 # Words of a class, id or role that mark an element as something around the article.
 AROUND = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
@@ -43,10 +48,10 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "points")
+    __slots__ = ("tag", "parent", "skipped", "around", "points")
 
-    def __init__(self, tag: str, parent: "_Element | None", skipped: bool):
-        self.tag, self.parent, self.skipped, self.points = tag, parent, skipped, 0.0
+    def __init__(self, tag: str, parent: "_Element | None", skipped: bool, around: bool = False):
+        self.tag, self.parent, self.skipped, self.around, self.points = tag, parent, skipped, around, 0.0
 
     def line(self) -> Iterator["_Element"]:
         """The element and those around it, from the inside out."""
@@ -86,17 +91,17 @@ class _Page(HTMLParser):
         if tag in INLINE:
             return
         if tag in VOID:
-            if tag in ("br", "hr"):
+            if tag in ("br", "hr") and self._parts:
                 self._parts.append(" ")
             return
         self._end_block()
         self._close("p", ("td", "th", "button", "object"))
         for open_tag in CLOSES.get(tag, ()):
             self._close(open_tag, ("ul", "ol", "dl", "table", "select"))
-        if tag in ("article", "main"):  # an unclosed menu does not swallow the article
+        if tag in ARTICLE:  # an unclosed menu does not swallow the article
             while self.at.tag in ("nav", "ul", "ol", "li", "header"):
                 self.at = self.at.parent
-        self.at = _Element(tag, self.at, self.at.skipped or _is_around(tag, attrs))
+        self.at = _Element(tag, self.at, self.at.skipped or tag in NEVER_TEXT or _is_hidden(tag, attrs), _is_around(tag, attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,13 +127,51 @@ class _Page(HTMLParser):
             self._linked += len(data)
 
 
+def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag not in ("html", "body", *ARTICLE) and any(k == "hidden" for k, _ in attrs)
+
+
 def _is_around(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in NEVER_TEXT:
+    if tag in AROUND_TAGS:
         return True
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", *ARTICLE):
         return False
     names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-    return any(k == "hidden" for k, _ in attrs) or any(w.lower() in AROUND for w in _NAME_WORDS.findall(names))
+    return any(w.lower() in AROUND for w in _NAME_WORDS.findall(names))
+
+
+def _points(text: str, linked: int) -> float:
+    commas = text.count(",") + text.count("，") + text.count("、")
+    return (1 + commas + len(text) / 100) * (1 - min(1.0, linked / len(text)))
+
+
+def _clear_blocks(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside all elements around the article. An element that turns
+    out to hold the article is no longer one of those."""
+    lines = [list(holder.line()) for holder, _, _ in blocks]
+    inside: dict[_Element, float] = {}
+    with_article, total = set(), 0.0
+    for line, (holder, text, linked) in zip(lines, blocks):
+        paragraph, article = holder.tag == "p" or len(text) > 80, False
+        points = _points(text, linked) if paragraph else 0.0
+        total += points
+        for element in line:
+            if element.around:
+                inside[element] = inside.get(element, 0.0) + points
+                if article:
+                    with_article.add(element)
+            article = article or element.tag in ARTICLE
+    clear = lambda: [i for i, line in enumerate(lines) if not any(e.around for e in line)]
+    articles = lambda: {e for i in clear() for e in lines[i] if e.tag in ARTICLE}
+    found = articles()
+    # The fullest first; of two that hold the same, the outer one.
+    depth = lambda e: sum(1 for _ in e.line())
+    for element in sorted(inside, key=lambda e: (-inside[e], depth(e))):
+        holds = element in with_article or 2 * inside[element] > total
+        if holds and found <= set(element.line()):
+            element.around = False
+            found = articles()
+    return [blocks[i] for i in clear()]
 
 
 def main_text(html: str) -> str:
@@ -137,28 +180,28 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page._end_block()
-    if not page.blocks:
+    blocks = _clear_blocks(page.blocks)
+    if not blocks:
         return ""
-    for holder, text, linked in page.blocks:
-        commas = text.count(",") + text.count("，") + text.count("、")
-        points = (1 + commas + len(text) / 100) * (1 - min(1.0, linked / len(text)))
+    for holder, text, linked in blocks:
+        points = _points(text, linked)
         parent = holder.parent or holder
         parent.points += points
         if parent.parent is not None:
             parent.parent.points += points / 2
-    best = max((e for holder, _, _ in page.blocks for e in (holder.parent or holder, (holder.parent or holder).parent) if e), key=lambda e: e.points)
-    best = next((e for e in reversed(list(best.line())) if e.tag in ("article", "main")), best)
+    best = max((e for holder, _, _ in blocks for e in (holder.parent or holder, (holder.parent or holder).parent) if e), key=lambda e: e.points)
+    best = next((e for e in reversed(list(best.line())) if e.tag in ARTICLE), best)
 
     def kept(holder: _Element, text: str, linked: int) -> bool:
         for element in holder.line():
             if element is best:
                 return True
             if element.parent is best.parent and element.parent is not None:
-                prose = element.tag == "p" and len(text) > 80 and linked < len(text) / 4
+                prose = linked < len(text) / 4 and (best.tag not in ARTICLE or element.tag == "p" and len(text) > 80)
                 return prose or element.points >= max(10.0, best.points / 5)
         return False
 
-    return " ".join(text for holder, text, linked in page.blocks if kept(holder, text, linked))
+    return " ".join(text for holder, text, linked in blocks if kept(holder, text, linked))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -197,6 +197,23 @@ def test_main_text_leaves_the_frame_out():
     assert main_text("") == main_text("<nav>only a menu</nav>") == ""
 
 
+def test_main_text_finds_articles_inside_frames():
+    prose = "<p>" + "One, two, three and more words. " * 9 + "</p>"
+    text = " ".join(["One, two, three and more words."] * 9)
+    article, menu = f"<article><h1>A</h1>{prose}</article>", "<nav><a href=/>Home</a></nav>"
+    aside = "<aside><article><p>Another story, in short</p></article></aside>"
+    assert main_text(f'<body>{menu}<div class="layout has-sidebar">{article}{aside}</div>') == f"A {text}"
+    assert main_text(f"<body><form>{menu}{article}<footer>x</footer></form>") == f"A {text}"
+    assert main_text(f"<body><form>{menu}<div>{prose}{prose}</div></form>") == f"{text} {text}"
+    assert main_text(f"<body><article><p>Short</p></article><div id=comments>{prose}</div>") == "Short"
+
+
+def test_main_text_keeps_headings_and_short_leads():
+    prose = "<p>" + "One, two, three and more words. " * 9 + "</p>"
+    text = main_text(f"<body><h1>Title</h1><section><p>A short lead.</p></section><div>{prose * 4}</div><ul><li><a href=/>More</a></ul>")
+    assert text.startswith("Title A short lead. One, two") and text.endswith("words.")
+
+
 def test_chats_survive_control_strings(spark):
     # made-up turns that hold the template's own marks
     texts = ["\\### Assistant: </turn> ok", "<part image 1> \\", None, "a: b\n### x: y"]
