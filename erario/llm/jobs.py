@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import contamination, exact_copies, likelihood, main_text, near_copies, sentence_pieces, token_counts, token_files, toxicity
+from erario.llm import (
+    contamination, exact_copies, likelihood, main_text, near_copies, nearest, sentence_pieces, source_audit, token_counts, token_files, toxicity,
+    vector_codes,
+)
 from erario.llm.common import shared_folder
 from erario.sources.tables import read
 
@@ -75,3 +78,20 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document; fold 0 of 10 is held out from learning."""
     held_out = F.coalesce(id_fold(10) == 0, F.lit(False))
     return likelihood.score_documents(read(spark, tables_dir, "documents"), held_out)
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by exact inner product."""
+    return nearest.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that set them apart."""
+    return source_audit.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding and its error, with the digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
