@@ -57,7 +57,8 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, lake: Lake, run_dat
 
 
 def read_fact(spark: SparkSession, lake: Lake, fmt: str = "parquet") -> DataFrame:
-    """The gold fact with its partition columns typed and in model order."""
+    """The gold fact with its partition columns typed and in model order. Columns
+    that the model doesn't name follow."""
     df = lk.read_table(spark, lake.fact, fmt)
     extra = [c for c in df.columns if c not in FACT_COLUMNS]
     cols = [F.col(c).cast("int").alias(c) if c in ("ano", "mes") else F.col(c) for c in FACT_COLUMNS if c in df.columns]
@@ -122,9 +123,8 @@ def bootstrap_fact(spark: SparkSession, existing: DataFrame, lake: Lake, fmt: st
     Skipped when the lake already holds a committed fact, so a rerun after a
     stop never rolls back months refreshed since.
     """
-    if lk.committed(spark, lake.fact):
-        return
-    lk.partition_overwrite(existing.select(*FACT_COLUMNS), lake.fact, ["ano", "mes"], fmt, FILES_PER_MONTH)
+    if lk.existing_schema(spark, lake.fact, fmt) is None:
+        lk.partition_overwrite(existing, lake.fact, ["ano", "mes"], fmt, FILES_PER_MONTH)
 
 
 def daily_batch_refresh(spark: SparkSession, bronze: DataFrame, lake: Lake, run_date: dt.date | str | None = None,
@@ -156,10 +156,10 @@ def daily_batch_refresh(spark: SparkSession, bronze: DataFrame, lake: Lake, run_
 def _current_fact(spark: SparkSession, lake: Lake, existing_fact: DataFrame | None, fmt: str) -> DataFrame:
     """The lake's fact when it holds one, else the existing fact as given
     (an empty fact when there is neither)."""
-    if lk.committed(spark, lake.fact):
+    if lk.existing_schema(spark, lake.fact, fmt) is not None:
         return read_fact(spark, lake, fmt)
     if existing_fact is not None:
-        return existing_fact.select(*FACT_COLUMNS)
+        return existing_fact
     return spark.createDataFrame([], FACT_SCHEMA)
 
 

@@ -6,14 +6,13 @@ Layout under one lake root::
     silver/tb_stg_governo_gastos typed silver snapshot
     silver/quarentena_valores    amount texts that could not be read
     gold/dim_*                   the five dimensions (full snapshots)
-    gold/ft_despesas             the fact, ano=/mes= folders
+    gold/ft_despesas             the fact by ano and mes
     _state/                      streaming progress and state
 
-Parquet is the default format; a caller with Delta on the classpath passes
-``fmt="delta"``. Parquet overwrites are not atomic: readers of a table being
-rewritten get no isolation. A snapshot notes its columns in a ``_columns``
-folder beside the tables first, so a stopped overwrite can be run again
-without forgetting older columns.
+Silver, the dimensions and the fact keep their versions (see
+:mod:`erario.sources.versions`): an overwrite leaves the old rows readable until
+the new ones are complete. Parquet is the default format; a caller with Delta on
+the classpath passes ``fmt="delta"`` and gets that format's own versions.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from erario.sources.versions import add_rows, find_version, publish_version, read_version
+
 log = logging.getLogger(__name__)
 
 SILVER_DB = "silver_db"
@@ -89,9 +90,13 @@ def is_missing(error: AnalysisException) -> bool:
 
 
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Schema of the table stored at ``path``, or None when there is none yet."""
+    """Schema of the table stored at ``path``, all its partitions merged, or None
+    when there is none yet."""
+    version = find_version(spark, path) if fmt == "parquet" else None
+    if version:
+        return version.schema
     try:
-        return spark.read.format(fmt).load(path).schema
+        return spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
     except AnalysisException as e:
         if is_missing(e):
             return None
@@ -99,7 +104,11 @@ def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.S
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
-    """Current contents of a silver or gold table, old and new columns merged."""
+    """Current contents of a table, old and new columns merged. A table with versions
+    names its schema, so only other folders have their file footers read."""
+    version = find_version(spark, path) if fmt == "parquet" else None
+    if version:
+        return read_version(spark, path, version)
     reader = spark.read.format(fmt).option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
@@ -128,29 +137,21 @@ def align_to_existing(df: DataFrame, old: T.StructType | None) -> DataFrame:
     return df.select(*cols)
 
 
-def noted_columns(path: str) -> str:
-    """Folder of the empty Parquet table that holds a snapshot's columns while it is rewritten."""
-    parent, _, table = path.rstrip("/").rpartition("/")
-    return f"{parent}/_columns/{table}"
-
-
 def snapshot_overwrite(df: DataFrame, path: str, fmt: str = "parquet", sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows of a table; its schema may only grow.
 
     New columns are added, old columns absent from ``df`` stay as NULL, and a
-    type conflict fails without touching the table. That also holds for the run
-    after one that was stopped half-way. Returns the written rows' DataFrame as
-    aligned (lazy).
+    type conflict fails without touching the table. Readers see the old rows
+    until all new ones are stored, also after a run that was stopped half-way.
+    Returns the written rows' DataFrame as aligned (lazy).
     """
-    spark = df.sparkSession
-    noted = noted_columns(path)
-    old = existing_schema(spark, path, fmt)
-    aligned = align_to_existing(df, existing_schema(spark, noted) if old is None else old)
-    if fmt == "parquet":  # the overwrite removes the old files before the new ones are complete
-        spark.createDataFrame([], aligned.schema).write.mode("overwrite").parquet(noted)
+    aligned = align_to_existing(df, existing_schema(df.sparkSession, path, fmt))
     if sort_by:
         aligned = aligned.orderBy(*sort_by)
-    aligned.write.format(fmt).mode("overwrite").save(path)
+    if fmt == "parquet":
+        add_rows(aligned, path)
+    else:
+        aligned.write.format(fmt).mode("overwrite").option("mergeSchema", "true").save(path)
     return aligned
 
 
@@ -179,20 +180,19 @@ def partition_overwrite(
 ) -> None:
     """Replace only the partitions present in ``df``; keep all others.
 
-    Raises TypeError before anything is written when a column has another type
-    in the stored partitions.
+    The schema may grow; partitions that lack a column read it as NULL. Raises
+    TypeError before anything is written when a column has another type in any
+    stored partition.
     """
     old = existing_schema(df.sparkSession, path, fmt)
-    if old is not None:
-        align_to_existing(df, T.StructType([f for f in old.fields if f.name not in partition_cols]))
-    (
-        _rebalanced(df, partition_cols, files_per_partition)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .save(path)
-    )
+    aligned = _rebalanced(align_to_existing(df, old), partition_cols, files_per_partition)
+    if fmt == "parquet":
+        if old is not None and find_version(df.sparkSession, path) is None:
+            raise ValueError(f"{path} holds partitions without versions; write them to another folder with this function first")
+        add_rows(aligned, path, partition_cols)
+    else:
+        aligned.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").option("mergeSchema", "true").partitionBy(
+            *partition_cols).save(path)
 
 
 def land_dated(df: DataFrame, root: str, day_cols: Sequence[str] = ("year", "month", "day"),
@@ -220,10 +220,11 @@ def publish(spark: SparkSession, database: str, table: str, path: str, location:
             fmt: str = "parquet", partitioned: bool = False) -> str:
     """Make a written table queryable as ``database.table``.
 
-    Creates the database when needed, then drops and re-creates the external
-    table over ``path``; the data survives the drop. Its columns are those of
-    all files, so later ones count too. Partitions of a partitioned table are
-    recovered from its folders. An existing database moves to ``location``.
+    Creates the database when needed, then points the external table at the
+    newest version of ``path``. For a folder without versions it drops and
+    re-creates the table; the data survives the drop, its columns are those of
+    all files, and partitions are recovered from the folders. An existing
+    database moves to ``location``.
     """
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -232,21 +233,12 @@ def publish(spark: SparkSession, database: str, table: str, path: str, location:
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
+    version = find_version(spark, path) if fmt == "parquet" else None
+    if version:
+        publish_version(spark, name, path, version)
+        return f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt, mergeSchema="true")
     if partitioned:
         spark.catalog.recoverPartitions(f"{database}.{table}")
     return f"{database}.{table}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds a committed write (its ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

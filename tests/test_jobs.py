@@ -40,15 +40,22 @@ def test_snapshot_type_conflict_fails_and_keeps_table(spark, lake):
     assert [tuple(r) for r in lk.read_table(spark, path).collect()] == [(1,)]
 
 
-def test_snapshot_keeps_old_columns_after_a_stopped_overwrite(spark, lake):
+def test_stopped_overwrite_leaves_all_old_rows(spark, lake):
     path = lake.silver
     lk.snapshot_overwrite(spark.createDataFrame([(1, "x")], "a int, b string"), path)
-    stop = F.udf(lambda a: 1 // (a - 2), "int")  # the write fails after the old files are gone
-    with pytest.raises(Exception, match="ZeroDivisionError"):
-        lk.snapshot_overwrite(spark.createDataFrame([(2,)], "a int").select(stop("a").alias("a")), path)
-    assert lk.existing_schema(spark, path) is None
-    lk.snapshot_overwrite(spark.createDataFrame([(3,)], "a int"), path)
-    assert [r.asDict() for r in lk.read_table(spark, path).collect()] == [{"a": 3, "b": None}]
+    lk.publish(spark, "stopped_db", "silver", path)
+    stop = F.udf(lambda a: 1 // (a - 900), "int")  # some files are complete when the write fails
+    try:
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            lk.snapshot_overwrite(spark.range(1000).repartition(4).select(stop(F.col("id").cast("int")).alias("a")), path)
+        assert [tuple(r) for r in lk.read_table(spark, path).collect()] == [(1, "x")]
+        assert [tuple(r) for r in spark.table("stopped_db.silver").collect()] == [(1, "x")]
+        lk.snapshot_overwrite(spark.createDataFrame([(3,)], "a int"), path)
+        lk.publish(spark, "stopped_db", "silver", path)
+        assert [tuple(r) for r in lk.read_table(spark, path).collect()] == [(3, None)]
+        assert [tuple(r) for r in spark.table("stopped_db.silver").collect()] == [(3, None)]
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS stopped_db CASCADE")
 
 
 def _fact_row(ano, mes, pago, stamp=dt.datetime(2025, 1, 1)):
@@ -161,7 +168,7 @@ def test_daily_refresh_without_the_day_writes_nothing(spark, sf0001, lake):
     existing = tables.gold_fact(spark, sf0001)
     out = jobs.daily_batch_refresh(spark, bronze, lake, run_date="1999-01-01", existing_fact=existing)
     assert out.count() == existing.count()
-    assert not lk.path_exists(spark, lake.root)
+    assert not os.path.exists(lake.root)
 
 
 def test_daily_refresh_with_nothing_gives_an_empty_fact(spark, sf0001, lake):
