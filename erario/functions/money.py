@@ -9,6 +9,8 @@ from erario.schema import MONEY
 
 # A plain signed decimal number once currency marks and separators are gone.
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same with at most 16 digits before the point, leading zeros included.
+_MONEY_NUMBER = r"^[+-]?([0-9]{1,16}(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def money_digits(text: Column) -> Column:
@@ -28,10 +30,10 @@ def parse_brl(text: Column) -> Column:
     """decimal(18,2) of a Brazilian money text such as ``R$ 1.234,56``.
 
     Rounds half up to two places. Empty text, text that is not a number, and
-    values with more than 16 integer digits become NULL.
+    texts with more than 16 digits before the comma become NULL.
     """
     digits = money_digits(text)
-    return F.when(digits.rlike(_PLAIN_NUMBER), digits.try_cast(MONEY))
+    return F.when(digits.rlike(_MONEY_NUMBER), digits.try_cast(MONEY))
 
 
 def format_brl(value: Column) -> Column:
@@ -47,5 +49,7 @@ def format_brl(value: Column) -> Column:
 
 def staging_amount(text: Column) -> Column:
     """Amount text of a CSV file as double: '.' dropped, ',' as the decimal
-    point; NULL when that is no number."""
-    return F.translate(text, ",.", ".").try_cast("double")
+    point, spaces at both ends ignored; NULL when that is no plain decimal number
+    (``1d``, ``0x1p3`` and ``NaN`` are none)."""
+    number = F.trim(F.translate(text, ",.", "."))
+    return F.when(number.rlike(_PLAIN_NUMBER), number.try_cast("double"))

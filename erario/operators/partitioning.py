@@ -12,8 +12,9 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     few tasks, and everything fused into that scan (the cleaning rules parse
     every value) runs on a few cores. Below ``min_partitions`` (default: the
     cluster's default parallelism) the rows are redistributed evenly first;
-    a well-split input, the normal case at scale, is returned untouched. The
-    partition count is known from planning alone, so no job runs here.
+    a well-split input, the normal case at scale, is returned untouched. Planning
+    alone tells the partitions of a scan; an input behind a shuffle is computed up
+    to that shuffle first, so pass scans.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

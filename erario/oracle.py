@@ -4,6 +4,7 @@ returns. Used by the test-suite to check the Spark results."""
 
 from __future__ import annotations
 
+from erario.plans import audits_sql as a
 from erario.plans import quality_sql as q
 from erario.plans import reports_sql as r
 
@@ -63,4 +64,10 @@ def reference_sql() -> dict[str, str]:
         "dim_unidade_orcamentaria": q.DIM_UNIDADE_ORCAMENTARIA_SQL,
         "dim_tempo": q.DIM_TEMPO_SQL,
         "stream_monthly_totals": q.STREAM_MONTHLY_TOTALS_SQL,
+        "stream_bronze_day_summary": q.STREAM_BRONZE_DAY_SUMMARY_SQL,
+        "gold_bronze_reconciliation": a.GOLD_BRONZE_RECONCILIATION_SQL,
+        "first_digit_audit": a.FIRST_DIGIT_AUDIT_SQL,
+        "repeated_payments": a.REPEATED_PAYMENTS_SQL,
+        "unpaid_ageing_by_unit": a.UNPAID_AGEING_BY_UNIT_SQL,
+        "code_name_history": a.CODE_NAME_HISTORY_SQL,
     }

@@ -7,7 +7,7 @@ DuckDB over the same tables.
 
 from __future__ import annotations
 
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]{1,16}(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def money_digits(x: str) -> str:

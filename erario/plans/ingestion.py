@@ -14,12 +14,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.config import business_today, run_time
+from erario.config import business_today, checkpoint_dir, run_time
+from erario.functions.names import staging_name
 from erario.sources.bronze import day_parts
 from erario.sources.csv_lines import INPUT_FOLDER, file_report, staging_rows
 from erario.sources.lake import land_dated
 
 
+# Staging name of the committed amount.
+COMMITTED = staging_name("Valor Empenhado (R$)")
+
+
 def append_parquet(path: str) -> Callable[[DataFrame], None]:
     """A staging sink that appends to a Parquet table at ``path``."""
 
@@ -41,8 +46,26 @@ def csv_to_staging(lines: DataFrame, write: Callable[[DataFrame], None],
     in ``amounts`` (staging names, e.g. ``valor_empenhado_(r$)``) are stored as double,
     and a file with an unreadable one is rejected.
     """
-    write(staging_rows(lines, loaded_at or run_time(), input_folder, amounts))
-    return file_report(lines, input_folder, amounts)
+    checkpoint_dir(lines.sparkSession)
+    report = file_report(lines, input_folder, amounts).checkpoint()  # decides what loads, and is returned
+    write(staging_rows(lines, loaded_at or run_time(), input_folder, amounts, report))
+    return report
+
+
+def numeric_amount_load(lines: DataFrame, staging_path: str, amount: str = COMMITTED, input_folder: str = INPUT_FOLDER) -> DataFrame:
+    """Load the CSV files with one amount column as a number; returns the outcome of each.
+
+    A file with an unreadable amount is rejected whole, and the others still load. Files
+    that never load, whatever their amounts, are not listed. ``total_empenhado`` adds up
+    what this run stored, NULL when a file brought no amount.
+    """
+    loaded_at = run_time()
+    report = csv_to_staging(lines, append_parquet(staging_path), loaded_at, input_folder, [amount]).where(F.col("ilegiveis").isNotNull())
+    staged = lines.sparkSession.read.parquet(staging_path).where(F.col("load_timestamp") == F.lit(loaded_at))
+    totals = staged.groupBy("source_file_name").agg(F.sum(f"`{amount}`").alias("total_empenhado"))
+    # Only files directly in the input folder load, so their base names are distinct.
+    named = report.withColumn("source_file_name", F.substring_index("caminho", "/", -1))
+    return named.join(totals, "source_file_name", "left").select("caminho", "status", "linhas", "ilegiveis", "total_empenhado")
 
 
 def staging_to_bronze(staging: DataFrame, bronze_root: str, run_date: dt.date | str | None = None,

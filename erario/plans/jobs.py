@@ -12,16 +12,17 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.config import run_time
 from erario.operators.cleaning import to_silver
 from erario.operators.star import code_dimension, dimension_keys, fact_rows, split_dimension
-from erario.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
+from erario.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, MONEY_SUM
 from erario.sources import lake as lk
-from erario.sources.bronze import bronze_day, latest_day
+from erario.sources.bronze import bronze_day, day_parts, latest_day
 from erario.sources.lake import GOLD_DB, SILVER_DB, SILVER_TABLE, Lake
+from erario.sources.versions import find_version, read_version, roll_back, version_numbers
 
 log = logging.getLogger(__name__)
 
@@ -163,6 +164,57 @@ def _current_fact(spark: SparkSession, lake: Lake, existing_fact: DataFrame | No
     return spark.createDataFrame([], FACT_SCHEMA)
 
 
+def day_or_earlier(run_date: dt.date | str) -> Column:
+    """Bronze rows that were extracted by ``run_date``, as a filter that prunes day folders."""
+    y, m, d = day_parts(run_date)
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    return (year < y) | ((year == y) & ((month < m) | ((month == m) & (day <= d))))
+
+
+def touched_months_rebuild(spark: SparkSession, bronze: DataFrame, lake: Lake, run_date: dt.date | str | None = None,
+                           existing_fact: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
+    """Rebuild every fact month that a day's extract touches, from all days up to it.
+
+    :func:`daily_batch_refresh` replaces a month by what the day carries, so a late
+    file would push out the month's earlier rows; here it adds to them. Only the
+    touched months are cleaned and written, and they replace the stored ones all at
+    once. Running again gives the same rows, dt_carga aside. Without rows for the day
+    the fact stays as it is.
+    """
+    run_date = run_date or latest_day(bronze)
+    if run_date is None or bronze_day(bronze, run_date).isEmpty():
+        log.warning("No bronze rows for %s: nothing written", run_date)
+        return _current_fact(spark, lake, existing_fact, fmt)
+    if existing_fact is not None:
+        bootstrap_fact(spark, existing_fact, lake, fmt)
+    touched = to_silver(bronze_day(bronze, run_date)).select(F.col("ano").alias("_ano"), F.col("mes").alias("_mes")).distinct()
+    silver = to_silver(bronze.where(day_or_earlier(run_date)))
+    same_month = silver["ano"].eqNullSafe(touched["_ano"]) & silver["mes"].eqNullSafe(touched["_mes"])
+    return write_fact_months(spark, fact_rows(silver.join(touched, same_month, "left_semi"), run_time()), lake, fmt)
+
+
+def restore_fact(spark: SparkSession, lake: Lake, version: int) -> DataFrame:
+    """Make an older version of the stored fact the current one, and publish it.
+
+    Its rows come back as they were stored; nothing is rebuilt from the layers below."""
+    roll_back(spark, lake.fact, version)
+    lk.publish(spark, GOLD_DB, lk.FACT_TABLE, lake.fact, lake.database_location(GOLD_DB), partitioned=True)
+    return read_fact(spark, lake)
+
+
+def fact_versions(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows, paid total and last load of every month in every stored version of the fact."""
+    out = None
+    for number in version_numbers(spark, lake.fact):
+        fact = read_version(spark, lake.fact, find_version(spark, lake.fact, number))
+        months = fact.groupBy(F.lit(number).alias("versao"), "ano", "mes").agg(
+            F.count(F.lit(1)).alias("linhas"), F.sum("vl_pago_r").cast(MONEY_SUM).alias("total_pago"), F.max("dt_carga").alias("ultima_carga"))
+        out = months if out is None else out.unionByName(months)
+    if out is None:
+        raise ValueError(f"{lake.fact} has no stored version")
+    return out
+
+
 def snapshot_replace(spark: SparkSession, first: DataFrame, second: DataFrame, path: str,
                      fmt: str = "parquet") -> DataFrame:
     """Write ``first`` as a table, then overwrite it with ``second``.

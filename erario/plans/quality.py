@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erario.functions.codes import code_fails, parse_code
 from erario.functions.money import format_brl, parse_brl
@@ -88,10 +89,12 @@ def column_quality_profile(silver: DataFrame, skip: Sequence[str] = ("dt_process
     and counted per pair with map-side combine, so only distinct values per
     task are shuffled; a second, tiny aggregation folds the pairs into one
     row per column. Text is exact for every silver type (decimals have a
-    fixed scale), so distinct texts are distinct values.
+    fixed scale, and timestamps count as microseconds, because an hour that the
+    clocks repeat reads the same twice), so distinct texts are distinct values.
     """
     cols = [c for c in silver.columns if c not in skip]
-    values = silver.select([F.col(f"`{c}`").cast("string").alias(c) for c in cols]).unpivot([], cols, "coluna", "v")
+    exact = lambda c: F.unix_micros(F.col(f"`{c}`")) if silver.schema[c].dataType == T.TimestampType() else F.col(f"`{c}`")
+    values = silver.select([exact(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "coluna", "v")
     per_value = values.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("coluna").agg(
         F.sum("n").alias("linhas"),
@@ -168,9 +171,10 @@ def late_postings(bronze: DataFrame, limite: int = 3) -> DataFrame:
     )
 
 
-def _code_name_pairs(silver: DataFrame) -> DataFrame:
+def code_name_pairs(silver: DataFrame, *also: Column) -> DataFrame:
+    """(dimensao, codigo, nome) of the four code dimensions for every row, after the columns ``also``."""
     parts = ", ".join(f"'{d.tag}', `{d.code}`, `{d.name}`" for d in DIMENSIONS)
-    return silver.selectExpr(f"stack({len(DIMENSIONS)}, {parts}) as (dimensao, codigo, nome)")
+    return silver.select(*also, F.expr(f"stack({len(DIMENSIONS)}, {parts}) as (dimensao, codigo, nome)"))
 
 
 def code_name_conflicts(silver: DataFrame) -> DataFrame:
@@ -179,7 +183,7 @@ def code_name_conflicts(silver: DataFrame) -> DataFrame:
     Pairs are made distinct first, so each group holds only its distinct
     names, never its rows.
     """
-    pairs = _code_name_pairs(silver).where(F.col("codigo").isNotNull() & F.col("nome").isNotNull()).distinct()
+    pairs = code_name_pairs(silver).where(F.col("codigo").isNotNull() & F.col("nome").isNotNull()).distinct()
     return (
         pairs.groupBy("dimensao", "codigo")
         .agg(F.count(F.lit(1)).alias("quantidade"), F.sort_array(F.collect_list("nome")).alias("nomes"))

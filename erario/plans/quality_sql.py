@@ -184,6 +184,13 @@ SELECT ano, cd_orgao_superior, count(*) AS linhas, {money_sum('vl_empenhado_r')}
 FROM silver WHERE vl_empenhado_r < 0 GROUP BY ano, cd_orgao_superior
 """)
 
+# The summary that the stream over bronze days keeps current.
+STREAM_BRONZE_DAY_SUMMARY_SQL = """
+SELECT year, month, day, count(*) AS linhas, count(DISTINCT source_file_name) AS arquivos,
+  count(DISTINCT (source_file_name, load_timestamp)) AS cargas
+FROM bronze_lancamentos GROUP BY year, month, day
+"""
+
 CODE_NAME_CONFLICTS_SQL = with_silver(
     """
 SELECT dimensao, codigo, count(*) AS quantidade, list(nome ORDER BY nome) AS nomes

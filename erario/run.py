@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.config import new_lake, run_time
+from erario.config import business_today, new_lake, run_time
 from erario.operators.cleaning import to_silver
 from erario.operators.entities import resolve_units, unit_links
+from erario.operators.loads import latest_loads
 from erario.operators.partitioning import spread_thin_input
-from erario.operators.star import code_dimension, star_join as star_join_op, time_dimension
-from erario.plans import answers, approx, ingestion, jobs, quality, questions, reports, silver_reports
-from erario.schema import BRONZE_DAY_COLUMNS, DIMENSION_BY_TABLE
+from erario.operators.star import code_dimension, fact_rows, star_join as star_join_op, time_dimension
+from erario.plans import answers, approx, audits, ingestion, jobs, quality, questions, reports, silver_reports
+from erario.schema import BRONZE_DAY_COLUMNS, DIMENSION_BY_TABLE, FACT_SCHEMA
 from erario.sources import csv_lines as csv
 from erario.sources import lake as lk
 from erario.sources import tables
@@ -99,6 +100,31 @@ def daily_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def touched_months_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The existing gold fact with every month that the latest extraction day touches rebuilt from all days."""
+    return jobs.touched_months_rebuild(
+        spark,
+        tables.bronze(spark, tables_dir),
+        _lake(spark, "months"),
+        existing_fact=tables.gold_fact(spark, tables_dir),
+    )
+
+
+def fact_version_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The existing fact, the fact after the daily run, and the fact rolled back to where it was: rows, paid
+    total and last load of each month in the three stored versions."""
+    lake = _lake(spark, "versions")
+    jobs.daily_batch_refresh(spark, tables.bronze(spark, tables_dir), lake, existing_fact=tables.gold_fact(spark, tables_dir))
+    jobs.restore_fact(spark, lake, version=1)
+    return jobs.fact_versions(spark, lake)
+
+
+def silver_without_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver over all days in which each source file counts once, from its latest load (written, published)."""
+    rows = latest_loads(spread_thin_input(tables.bronze(spark, tables_dir)))
+    return jobs.write_silver(spark, to_silver(rows, run_time()), _lake(spark, "latest-loads"))
+
+
 def silver_snapshot_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of the earliest day, then overwritten by the latest day's silver
     without its carried-payables columns: old columns stay, as NULL."""
@@ -181,6 +207,28 @@ def staging_to_bronze(spark: SparkSession, tables_dir: str, run_date: str | None
     return read_landed(spark, lake.bronze, bronze_schema(staged.columns + list(BRONZE_DAY_COLUMNS)))
 
 
+def csv_numeric_amount_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV files with the committed amount as a number: status, rows, unreadable amounts and total of each."""
+    return ingestion.numeric_amount_load(tables.csv_lines(spark, tables_dir), f"{_lake(spark, 'amounts').root}/staging/stg_governo_gastos")
+
+
+def csv_to_gold(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The whole first load: CSV files through staging, bronze and silver to the gold star; returns the fact.
+
+    Today in the business time zone is the extraction day unless given."""
+    lake = _lake(spark, "first-load")
+    day = run_date or business_today()
+    staging_path = f"{lake.root}/staging/stg_governo_gastos"
+    ingestion.csv_to_staging(tables.csv_lines(spark, tables_dir), ingestion.append_parquet(staging_path), run_time())
+    staged = lk.read_table(spark, staging_path)
+    ingestion.staging_to_bronze(staged, lake.bronze, day)
+    bronze = read_landed(spark, lake.bronze, bronze_schema(staged.columns + list(BRONZE_DAY_COLUMNS)))
+    silver = jobs.bronze_to_silver(spark, bronze, lake, day)
+    if silver is None:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return jobs.silver_to_gold(spark, silver, lake)[lk.FACT_TABLE]
+
+
 # ---------------------------------------------------------------- rules and inputs
 
 
@@ -445,6 +493,34 @@ def audit_sample_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.audit_sample(tables.gold_fact(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- audits
+
+
+def gold_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months and agencies in which the existing fact and bronze differ: lost, stale or doubled spending."""
+    return audits.fact_differences(tables.gold_fact(spark, tables_dir), fact_rows(silver_all_days(spark, tables_dir)))
+
+
+def code_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names that each code has carried, each with its first and last month."""
+    return audits.code_name_history(silver_all_days(spark, tables_dir))
+
+
+def first_digit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading digits of each agency's paid amounts against Benford's law."""
+    return audits.first_digit_audit(tables.gold_fact(spark, tables_dir))
+
+
+def repeated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal payments by the same unit that recur within a month or in the next."""
+    return audits.repeated_payments(tables.gold_fact(spark, tables_dir))
+
+
+def unpaid_ageing_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified amounts of each managing unit that are still open, by the month they come from."""
+    return audits.unpaid_ageing_by_unit(tables.gold_fact(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- silver reports
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.schema import BRONZE_DAY_COLUMNS
-from erario.sources.lake import is_missing
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +67,8 @@ def read_landed_day(spark: SparkSession, root: str, run_date: dt.date | str,
     """One landed day folder, or None when that day was never landed.
 
     Only a missing folder is treated as "nothing to do"; every other error
-    propagates.
+    propagates. A folder without files has no rows when ``schema`` is given, and
+    is such an error when its columns would have to come from its files.
     """
     y, m, d = day_parts(run_date)
     path = f"{root.rstrip('/')}/year={y}/month={m}/day={d}"
@@ -81,7 +81,7 @@ def read_landed_day(spark: SparkSession, root: str, run_date: dt.date | str,
             df.schema  # resolve now so a missing folder surfaces here
         return df
     except AnalysisException as e:
-        if is_missing(e):
+        if e.getCondition() == "PATH_NOT_FOUND":
             log.warning("No bronze folder for %s: nothing to do", path)
             return None
         raise

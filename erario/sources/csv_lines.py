@@ -39,6 +39,7 @@ MAX_BROADCAST_FILES = 100_000
 
 # ';' outside double quotes (an even number of quotes follows it).
 _FIELD_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_UNREADABLE = "data lines with unreadable amounts: "
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -101,7 +102,8 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER, amounts:
     """Status of every file: ``loaded`` (with its data line count), ``ignored``
     or ``rejected`` (with the reason). Paths are relative to the input area's
     parent, e.g. ``entrada/202503_gastos.csv``. ``amounts`` are the staging
-    names of columns that must hold numbers."""
+    names of columns that must hold numbers; with them, ``ilegiveis`` counts the
+    data lines in which one doesn't, NULL for files rejected or ignored anyway."""
     parsed = _parsed(csv_lines)
     files = csv_lines.select("caminho").distinct()
     headers = _headers(parsed)
@@ -147,25 +149,28 @@ def file_report(csv_lines: DataFrame, input_folder: str = INPUT_FOLDER, amounts:
                 F.col("max_campos").cast("string"), F.lit(" fields; header has "), width.cast("string"),
             ),
         )
-        .when(F.col("ilegiveis") > 0, F.concat(F.lit("data lines with unreadable amounts: "), F.col("ilegiveis").cast("string")))
+        .when(F.col("ilegiveis") > 0, F.concat(F.lit(_UNREADABLE), F.col("ilegiveis").cast("string")))
     )
-    return joined.select(
+    report = joined.select(
         "caminho",
         status.alias("status"),
         F.when(status == "loaded", F.coalesce(F.col("dados"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("linhas"),
         motivo.alias("motivo"),
+        F.when((status == "loaded") | motivo.startswith(_UNREADABLE), F.coalesce("ilegiveis", F.lit(0)).cast("bigint")).alias("ilegiveis"),
     )
+    return report if amounts else report.drop("ilegiveis")
 
 
 def staging_rows(csv_lines: DataFrame, loaded_at: dt.datetime | None = None,
-                 input_folder: str = INPUT_FOLDER, amounts: Sequence[str] = ()) -> DataFrame:
-    """Data lines of the loaded files as staging rows.
+                 input_folder: str = INPUT_FOLDER, amounts: Sequence[str] = (), report: DataFrame | None = None) -> DataFrame:
+    """Data lines of the loaded files as staging rows. ``report`` is their stored
+    :func:`file_report`, if the caller has it; without it the lines are checked here.
 
     Columns: the 27 staging names (text, those of ``amounts`` double; empty
     fields and absent columns as NULL), ``load_timestamp`` and
     ``source_file_name`` (base name).
     """
-    loaded = file_report(csv_lines, input_folder, amounts).where(F.col("status") == "loaded").select("caminho")
+    loaded = (file_report(csv_lines, input_folder, amounts) if report is None else report).where(F.col("status") == "loaded").select("caminho")
     parsed = _parsed(csv_lines)
     rows = _with_names(parsed, _headers(parsed).join(loaded, "caminho"))
     by_name = F.map_from_arrays(F.col("nomes"), F.col("campos"))

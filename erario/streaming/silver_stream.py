@@ -6,9 +6,10 @@
 * :func:`start_monthly_totals_stream` keeps committed and paid totals per
   (ano, mes, agency) in the streaming state store, with no watermark, so
   late rows still update old months. Every micro-batch writes the groups it
-  changed into a changelog table partitioned by batch id, overwriting that
-  batch's partition so a replayed batch never adds rows twice;
-  :func:`current_monthly_totals` reads the latest version of each group.
+  changed (see :mod:`erario.streaming.changelog`);
+  :func:`current_monthly_totals` reads the latest values of each group.
+* :func:`start_day_summary_stream` counts the rows of every file load the same
+  way; :func:`current_day_summary` sums them up per extraction day.
 * :func:`start_late_postings_stream` appends every posting that lands more
   than three months after its period to a late-postings table, with no
   state.
@@ -26,10 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.operators.cleaning import to_silver
 from erario.plans.quality import late_rows
+from erario.schema import BRONZE_DAY_COLUMNS
 from erario.sources import lake as lk
 from erario.sources.lake import SILVER_DB, SILVER_STREAM_TABLE, Lake
+from erario.streaming.changelog import current_values, write_changes
 
 TOTAL_KEYS = ["ano", "mes", "cd_orgao_superior"]
+LOAD_KEYS = [*BRONZE_DAY_COLUMNS, "source_file_name", "load_timestamp"]
 
 
 def bronze_stream(spark: SparkSession, bronze_root: str, schema: T.StructType,
@@ -99,21 +103,6 @@ def monthly_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def _totals_changelog(lake: Lake):
-    path = lake.gold("totais_mensais_log")
-
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        (
-            updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write_batch
-
-
 def start_monthly_totals_stream(spark: SparkSession, bronze_root: str, schema: T.StructType, lake: Lake,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
                                 interval: str = "1 minute") -> StreamingQuery:
@@ -122,14 +111,38 @@ def start_monthly_totals_stream(spark: SparkSession, bronze_root: str, schema: T
     writer = (
         monthly_totals(to_silver(rows, processed_at=None))
         .writeStream.outputMode("update")
-        .foreachBatch(_totals_changelog(lake))
+        .foreachBatch(write_changes(lake.gold("totais_mensais_log"), TOTAL_KEYS))
         .option("checkpointLocation", lake.state("monthly_totals"))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def current_monthly_totals(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Latest version of every group in the changelog (NULL keys included)."""
-    log = spark.read.parquet(lake.gold("totais_mensais_log"))
-    latest = F.max_by(F.struct("total_empenhado", "total_pago", "linhas"), "batch_id").alias("latest")
-    return log.groupBy(*TOTAL_KEYS).agg(latest).select(*TOTAL_KEYS, "latest.*")
+    """The latest totals of every (ano, mes, agency), NULL keys included."""
+    return current_values(spark, lake.gold("totais_mensais_log"), TOTAL_KEYS)
+
+
+def start_day_summary_stream(spark: SparkSession, bronze_root: str, schema: T.StructType, lake: Lake,
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             interval: str = "1 minute") -> StreamingQuery:
+    """Rows of every file load on each extraction day, updated as bronze rows land.
+
+    The state holds one count per file load, not per row, and has no watermark, so late
+    rows still count and distinct files stay exact when their rows come in several batches."""
+    rows = bronze_stream(spark, bronze_root, schema, max_files_per_trigger)
+    writer = (
+        rows.groupBy(*LOAD_KEYS).agg(F.count(F.lit(1)).alias("linhas"))
+        .writeStream.outputMode("update")
+        .foreachBatch(write_changes(lake.gold("cargas_log"), LOAD_KEYS))
+        .option("checkpointLocation", lake.state("day_summary"))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def current_day_summary(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows, files and loads of every extraction day that has landed so far."""
+    return current_values(spark, lake.gold("cargas_log"), LOAD_KEYS).groupBy(*BRONZE_DAY_COLUMNS).agg(
+        F.sum("linhas").alias("linhas"),
+        F.count_distinct("source_file_name").alias("arquivos"),
+        F.count_distinct("source_file_name", "load_timestamp").alias("cargas"),
+    )

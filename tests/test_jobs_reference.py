@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from erario import run
+from erario.operators.cleaning import to_silver
+from erario.operators.star import fact_rows
 from erario.plans.duckdb_rules import SILVER_VIEW_SQL
 from tests.conftest import as_multiset, data_root
 
@@ -86,3 +90,60 @@ def test_silver_snapshot_overwrite(spark, folder, duck):
     select = ", ".join("NULL" if c in dropped else c for c in cols)
     expected = _silver_of_day(duck, _day(duck, "max"), select)
     assert as_multiset(out.select(*cols).collect()) == as_multiset(expected)
+
+
+def test_touched_months_rebuild(spark, folder, duck):
+    out = run.touched_months_rebuild(spark, folder)
+    day = _day(duck, "max")
+    params = [day["y"], day["m"], day["d"]]
+    touched = """EXISTS (SELECT 1 FROM silver_all s WHERE s.year = ? AND s.month = ? AND s.day = ?
+                 AND s.ano IS NOT DISTINCT FROM f.ano AND s.mes IS NOT DISTINCT FROM f.mes)"""
+    kept = duck.execute(f"SELECT {FACT_COLS} FROM gold_fato_gastos f WHERE NOT {touched}", params).fetchall()
+    rebuilt = duck.execute(f"SELECT {SILVER_FACT} FROM silver_all f WHERE {touched}", params).fetchall()
+    assert len(rebuilt) > len(_silver_of_day(duck, day))
+    assert as_multiset(out.select(*FACT_COLS.split(", ")).collect()) == as_multiset(kept + rebuilt)
+
+
+def test_silver_without_reloads(spark, folder, duck):
+    out = run.silver_without_reloads(spark, folder)
+    cols = [c for c in out.columns if c != "dt_processamento"]
+    expected = duck.execute(f"""SELECT {", ".join(cols)} FROM silver_all s WHERE (load_timestamp, year, month, day) = (
+        SELECT max((load_timestamp, year, month, day)) FROM silver_all x WHERE x.source_file_name = s.source_file_name)""").fetchall()
+    assert as_multiset(out.select(*cols).collect()) == as_multiset(expected)
+    assert out.groupBy("source_file_name").agg(F.count_distinct("load_timestamp").alias("n")).where("n > 1").count() == 0
+
+
+def test_fact_version_rollback(spark, folder, duck):
+    rows = run.fact_version_rollback(spark, folder).collect()
+    months = {n: {tuple(r)[1:] for r in rows if r["versao"] == n} for n in (1, 2, 3)}
+    assert months[1] == months[3] != months[2] and len(rows) == sum(map(len, months.values()))
+    given = duck.execute("SELECT ano, mes, count(*), CAST(sum(vl_pago_r) AS DECIMAL(28,2)), max(dt_carga) FROM gold_fato_gastos GROUP BY ALL").fetchall()
+    assert as_multiset(months[1]) == as_multiset(given)
+    assert spark.table("gold_db.ft_despesas").count() == sum(r[2] for r in given)
+
+
+def test_csv_to_gold_equals_the_steps_on_their_own(spark, folder):
+    fact = run.csv_to_gold(spark, folder)
+    loaded = run.csv_file_report(spark, folder).agg(F.sum("linhas")).first()[0]
+    assert fact.count() == loaded > 0 and fact.select("dt_carga").distinct().count() == 1
+    staged = fact_rows(to_silver(run.csv_to_staging(spark, folder)))
+    assert as_multiset(fact.drop("dt_carga").collect()) == as_multiset(staged.drop("dt_carga").collect())
+    for table in ("dim_orgao", "dim_gestao", "dim_unidade_gestora", "dim_unidade_orcamentaria", "dim_tempo", "ft_despesas"):
+        assert spark.table(f"gold_db.{table}").count() > 0
+
+
+def test_numeric_amount_load_rejects_whole_files(spark, folder):
+    got = {r["caminho"]: r for r in run.csv_numeric_amount_load(spark, folder).collect()}
+    report = {r["caminho"]: r["linhas"] for r in run.csv_file_report(spark, folder).where("status = 'loaded'").collect()}
+    assert set(got) == set(report)
+    amounts: dict[str, list] = {p: [] for p in report}
+    rows = run.csv_to_staging(spark, folder).select("source_file_name", "`valor_empenhado_(r$)`").collect()
+    for name, text in rows:
+        text = None if text is None else text.replace(".", "").replace(",", ".").strip(" ")
+        amounts[f"entrada/{name}"].append(text)
+    for path, texts in amounts.items():
+        unread = sum(t is not None and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) for t in texts)
+        r = got[path]
+        assert (r["status"], r["linhas"], r["ilegiveis"]) == (("rejected", 0, unread) if unread else ("loaded", report[path], 0))
+        known = [float(t) for t in texts if t is not None] if not unread else []
+        assert r["total_empenhado"] == (pytest.approx(sum(known)) if known else None)

@@ -8,11 +8,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from erario.operators.cleaning import load_audit_columns, typed_projection
 from erario.plans import approx, quality
 from erario.plans.answers import error_answer, query_answer
+from erario.sources.bronze import bronze_schema, read_landed_day
 from erario.sources.csv_files import csv_folder_lines
 from erario.sources.lake import partition_overwrite, publish
 from erario.sources.tables import gold_fact
@@ -76,3 +78,22 @@ def test_published_table_has_the_columns_of_later_months(spark, scratch):
         assert as_multiset(spark.table(name).select("x", "y", "mes").collect()) == as_multiset([(1, None, 1), (2, "new", 2)])
     finally:
         spark.sql("DROP DATABASE IF EXISTS moved_db CASCADE")
+
+
+def test_only_a_missing_bronze_day_is_nothing_to_do(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    os.makedirs(os.path.join(root, "year=2025", "month=03", "day=07"))
+    assert read_landed_day(spark, root, "2025-03-08") is None
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        read_landed_day(spark, root, "2025-03-07")
+    assert read_landed_day(spark, root, "2025-03-07", bronze_schema(["x", "year"])).count() == 0
+
+
+def test_instants_of_a_repeated_hour_are_distinct(spark):
+    silver = spark.sql("select timestamp_seconds(s) as t from values (1762061400), (1762065000) as v(s)")  # 1:30 twice in New York
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert quality.column_quality_profile(silver).first()["distintos"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

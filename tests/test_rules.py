@@ -22,6 +22,7 @@ from erario.functions import (
     silver_name,
     staging_name,
 )
+from erario.functions.money import staging_amount
 from erario.functions.names import fold_name
 from erario.operators.cleaning import find_period_column, normalize_columns, to_silver
 
@@ -38,6 +39,8 @@ AMOUNTS = [
     ("  9.999,99  ", Decimal("9999.99")),
     ("9.999.999.999.999.999,99", Decimal("9999999999999999.99")),
     ("10.000.000.000.000.000,00", None),
+    ("0000000000000001,00", Decimal("1.00")),
+    ("00000000000000001,00", None),  # 17 digits before the comma
     ("-R$ 1,50", None),
     ("(1,00)", None),
     ("1,2,3", None),
@@ -219,3 +222,9 @@ def test_time_dimension_month_start(spark):
     silver = spark.createDataFrame([(2025, 7), (2025, 13), (None, 2)], "ano int, mes int")
     got = sorted((tuple(r) for r in time_dimension(silver, month_start=True).collect()), key=repr)
     assert got == sorted([(2025, 7, dt.date(2025, 7, 1), 2), (2025, 13, None, 2), (None, 2, None, 1)], key=repr)
+
+
+def test_staging_amounts_are_plain_decimal_numbers(spark):
+    texts = {"1.500,5": 1500.5, " 7 ": 7.0, "-,5": -0.5, "1d": None, "0x1p3": None, "NaN": None, "Infinity": None, "1e3": None, "R$ 1,00": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(staging_amount(F.col("t"))).collect()] == list(texts.values())
