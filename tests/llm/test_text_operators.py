@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -208,6 +209,30 @@ def test_main_text_finds_articles_inside_frames():
     assert main_text(f"<body><article><p>Short</p></article><div id=comments>{prose}</div>") == "Short"
 
 
+def test_main_text_survives_malformed_marks():
+    for mark in ("<![ b", "<![", "<![>", "<![5]>", "<![if !x]>", "<!", "</", "<a <![", "<!-- c", "&#99999999999;", "<?x"):
+        assert main_text(f"<body><p>One, two</p>{mark}<p>Three").startswith("One, two")
+    rng = random.Random(6)
+    parts = ["<p>", "</p>", "<", ">", "<!", "<![", "]]>", "<!--", "-->", "<div id=x>", "</div>", "&amp", "<article>", "<li>", "</ul>", "<td>", " a ", "\"", "<script>", "<aside>"]
+    for _ in range(500):
+        main_text("".join(rng.choices(parts, k=30)))
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<article>", '<div class="sidebar">', "<li>", "<nav><article>", "<td><table>", "<p><object>", "<a ", "<!--"])
+def test_main_text_reads_deep_pages_in_time(tag):
+    start = time.process_time()
+    main_text((tag + "a") * 20_000)
+    assert time.process_time() - start < 5
+
+
+def test_main_text_keeps_sections_that_sound_like_frames():
+    parts = ['<h2 id="social-security">One</h2>', '<section id="related-work"><p>Two</p></section>', '<h2 class="section-header">Three</h2>', '<p id="notice-period">Four</p>',
+             '<div class="marketShare">Five</div>', '<p id="comments">Six</p>']
+    around = ['<div class="share-buttons">x</div>', '<div id="relatedPosts">x</div>', '<p class="ad">x</p>', '<section class="a comments">x</section>', '<div role="navigation">x</div>']
+    for frame in ("<article>{}</article>", "<div><p>" + "Some, words here. " * 9 + "</p>{}</div>"):
+        assert main_text(frame.format("".join(a + b for a, b in zip(parts, around + [""])))).endswith("One Two Three Four Five Six")
+
+
 def test_main_text_keeps_headings_and_short_leads():
     prose = "<p>" + "One, two, three and more words. " * 9 + "</p>"
     text = main_text(f"<body><h1>Title</h1><section><p>A short lead.</p></section><div>{prose * 4}</div><ul><li><a href=/>More</a></ul>")
