@@ -2,9 +2,9 @@
 
 Every text gets the length-normalised difference between its log-likelihood
 under the toxic and under the ordinary model (see ``expression_model``), and a
-logistic curve turns it into a probability. Differences of single words below
-``NOISE`` are ignored: ordinary words differ by chance, and a long text would
-add that up.
+logistic curve turns it into a probability. Only words that the toxic model likes
+better by more than ``NOISE`` count: ordinary words differ by chance, a long text
+would add that up, and a single insult is not outweighed by polite words around it.
 
 The classifier is fitted on a bounded sample: about ``sample_per_class``
 labelled texts of each class, drawn by a hash of the id. Scoring covers every
@@ -14,7 +14,7 @@ Defined cases: a NULL text counts as empty; an empty text, or one without
 words, has difference 0 and so the score of a text without any sign of
 toxicity. Rows are scored one by one, so repeated rows or ids and NULL ids are
 kept as they are. Labels that are NULL are ignored, and an id labelled twice
-counts twice. Without labelled texts of both classes every score is 0.
+counts twice. Without labelled words of both classes every score is 0.
 """
 
 from __future__ import annotations
@@ -108,7 +108,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     ``docs`` holds doc_id and text, ``labels`` doc_id and toxic (0 or 1).
     ``usable`` is a condition on ``doc_id`` for rows that may be learned from.
     Half of the sample is scored by a model of the other half to place the
-    logistic curve; the final expression model uses all of it.
+    logistic curve; the final expression model uses all of it. If one of the
+    halves lacks words of a class, the final model scores the whole sample.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null")
     if usable is not None:
@@ -132,10 +133,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
         return ToxicityModel(None)
     words = rows["word"].combine_chunks()
     n00, n01, n10, n11 = (rows[c].to_numpy() for c in ("n00", "n01", "n10", "n11"))
-    first = n00 + n01 > 0
-    trial = ToxicityModel(ExpressionModel.fit(words.filter(pa.array(first)), n00[first], n01[first]))
-    other = sample.where("half = 1").mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toArrow()
+    if not (n00 + n10).any() or not (n01 + n11).any():
+        return ToxicityModel(None)
     final = ToxicityModel(ExpressionModel.fit(words, n00 + n10, n01 + n11))
+    first = n00 + n01 > 0
+    if all(n.any() for n in (n00, n01, n10, n11)):
+        trial, other = ToxicityModel(ExpressionModel.fit(words.filter(pa.array(first)), n00[first], n01[first])), sample.where("half = 1")
+    else:  # too few labels for two halves that both know both classes
+        trial, other = final, sample
+    other = other.mapInArrow(_differences(trial, ["toxic"]), "toxic int, difference double").toArrow()
     toxic = other["toxic"].to_numpy()
     drawn = {t: max(1, int((toxic == t).sum())) for t in (0, 1)}
     weight = np.where(toxic == 1, sizes[1] / drawn[1], sizes[0] / drawn[0]) * len(toxic) / max(1, sizes[0] + sizes[1])

@@ -191,6 +191,22 @@ def test_recurrent_gradients_match_differences():
         assert found[name][at] == pytest.approx(slope, rel=0.05, abs=1e-4)
 
 
+def test_toxicity_with_very_few_labels(spark):
+    # made-up insults; ids are tried so that the labelled rows fall into either half of the sample, or into both
+    texts = ["you zorgful blatwit zorgful", "the calm river runs to the sea", "zorgful blatwit zorgful", "the calm sea runs", "", None]
+    for ids in ([1, 2], [1, 3], [4, 6], [5, 9], [10, 12], [20, 25]):
+        docs = _docs(spark, texts, [*ids, 100, 101, 102, 103])
+        labels = spark.createDataFrame([(ids[0], 1), (ids[1], 0), (999, 1), (None, 0), (101, None)], "doc_id long, toxic int")
+        got = {r["doc_id"]: r for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+        assert got[100]["score"] > got[101]["score"] and got[102]["score"] == got[103]["score"] <= got[101]["score"]
+        assert [got[i]["predicted"] for i in (100, 101, 102)] == [1, 0, 0]
+    for known in ([(ids[0], 1)], [(998, 1), (ids[1], 0)], []):  # one class has no text to learn from
+        labels = spark.createDataFrame(known, "doc_id long, toxic int")
+        assert {r["score"] for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()} == {0.0}
+        assert toxicity.drop_toxic(docs, toxicity.fit(docs, labels)).count() == len(texts)
+    assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
+
+
 def test_main_text_leaves_the_frame_out():
     page = ('<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></ul><div class="ad">Buy, now</div>'
             "<article><h1>A &amp; B</h1><p><b>One,\n two<br>three<p>Four &eacute;</p></article><div id=comments><p>Nice, very nice, really</p></div><footer>&copy; x</footer>")
