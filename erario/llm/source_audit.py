@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS).split()
 
 
-def _counted(group: tuple[str, ...], of_text: Callable[[list[bytes]], object], finish: Callable[[tuple, Counter], pa.RecordBatch]):
+def _counted(group: tuple[str, ...], of_text: Callable[[list[bytes]], Iterable[bytes]], finish: Callable[[dict[tuple, Counter]], Iterator[pa.RecordBatch]]):
     """Counts terms by the columns ``group`` and passes them on whenever a task holds many."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +59,9 @@ def _counted(group: tuple[str, ...], of_text: Callable[[list[bytes]], object], f
             for text, *key in zip(batch.column("text").cast(pa.binary()).to_pylist(), *(batch.column(c).to_pylist() for c in group)):
                 held[tuple(key)].update(of_text(terms_of(text)))
             if sum(map(len, held.values())) > WORDS_HELD:
-                yield from (finish(key, counts) for key, counts in held.items())
+                yield from finish(held)
                 held.clear()
-        yield from (finish(key, counts) for key, counts in held.items())
+        yield from finish(held)
 
     return run
 
@@ -74,11 +74,12 @@ def _entry(lang: str) -> bytes:
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """``lang``, ``entry`` (language, zero byte, term) and ``ordinal`` of the kept terms, in order of entries."""
 
-    def finish(key: tuple, counts: Counter) -> pa.RecordBatch:
-        start = _entry(key[0])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([key[0]] * len(counts), pa.string()), pa.array([start + t for t in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())],
-            names=["lang", "entry", "n"])
+    def finish(held: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang,), counts in held.items():
+            start = _entry(lang)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), pa.array([start + t for t in counts], pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                names=["lang", "entry", "n"])
 
     documents = texts.select("lang", "text").mapInArrow(_counted(("lang",), set, finish), "lang string, entry binary, n long")
     kept = written(documents.groupBy("lang", "entry").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("lang", "entry"), "kept-terms")
@@ -133,14 +134,17 @@ def _recounted(texts: DataFrame, transducers: DataFrame) -> DataFrame:
         sent = context.broadcast([
             (r["base"], bytes(r["first"]), Transducer(*(np.frombuffer(r[c], kind) for c, kind in _TRANSDUCER.items()), r["root"])) for r in rows])
 
-        def finish(key: tuple, counts: Counter, sent=sent) -> pa.RecordBatch:
-            start = _entry(key[0])
-            ordinals = _ordinals(sent.value, [start + t for t in counts])
-            known = ordinals >= 0
-            n = np.fromiter(counts.values(), np.int64, len(counts))[known]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([key[0]] * len(n), pa.string()), pa.array([key[1]] * len(n), pa.string()), pa.array(ordinals[known]), pa.array(n)],
-                names=["lang", "source", "ordinal", "n"])
+        def finish(held: dict[tuple, Counter], sent=sent) -> Iterator[pa.RecordBatch]:
+            for lang in {lang for lang, _ in held}:
+                own = {source: counts for (of, source), counts in held.items() if of == lang}
+                terms, start = list(set().union(*own.values())), _entry(lang)
+                ordinal = dict(zip(terms, _ordinals(sent.value, [start + t for t in terms]).tolist()))
+                for source, counts in own.items():
+                    ordinals = np.fromiter(map(ordinal.__getitem__, counts), np.int64, len(counts))
+                    n = np.fromiter(counts.values(), np.int64, len(counts))[ordinals >= 0]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string()), pa.array(ordinals[ordinals >= 0]), pa.array(n)],
+                        names=["lang", "source", "ordinal", "n"])
 
         found = texts.mapInArrow(_counted(("lang", "source"), lambda terms: terms, finish), "lang string, source string, ordinal long, n long")
         out = out.unionByName(written(found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")), "source-terms"))
@@ -192,7 +196,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     part ``term`` the ``TOP_TERMS`` terms that the source uses more than its language does."""
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     vocabulary = written(_vocabulary(texts), "vocabulary")
-    counts = written(_recounted(texts, _transducers(vocabulary)), "term-counts")
+    counts = _recounted(texts, _transducers(vocabulary))
 
     groups = texts.groupBy("lang", "source").agg(F.lit(0).cast("long").alias("n")).unionByName(counts.select("lang", "source", "n"))
     groups = written(groups.groupBy("lang", "source").agg(F.sum("n").alias("total")), "source-totals")
