@@ -21,16 +21,26 @@ WINDOW = 32
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
 
+# States lie between -1 and 1, so scores stay small enough for plain sums of exponentials.
+# A product with ones sums rows faster than ``sum``.
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    """States lie between -1 and 1, so scores stay small enough for a plain sum."""
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log softmax of each row at its ``chosen`` column; ``x`` is used up."""
+    own = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    return own - np.log(x @ np.ones(x.shape[1], x.dtype))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    """In place; a product with ones sums rows faster than ``sum``."""
+    """In place."""
     np.exp(x, out=x)
     x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
     return x
@@ -79,12 +89,12 @@ class RecurrentModel:
         """Natural log probability of each token after its state."""
         w = self.weights
         classes = tokens // WORDS
-        out = _log_softmax(states @ w["c"] + w["cb"])[np.arange(len(tokens)), classes]
+        out = _log_share(states @ w["c"] + w["cb"], classes)
         order = np.argsort(classes, kind="stable")
         edges = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(edges)):
             rows = order[edges[k]:edges[k + 1]]
-            out[rows] += _log_softmax(states[rows] @ w["w"][k] + w["wb"][k])[np.arange(len(rows)), tokens[rows] % WORDS]
+            out[rows] += _log_share(states[rows] @ w["w"][k] + w["wb"][k], tokens[rows] % WORDS)
         return out
 
     def score_texts(self, texts: list[np.ndarray], lanes: int = 256) -> np.ndarray:
@@ -106,10 +116,11 @@ class RecurrentModel:
                 fresh[at:at + 1, lane] = 0
                 at += n
         state = np.zeros((lanes, HIDDEN), np.float32)
+        longer = np.searchsorted(-sizes, -np.arange(len(tokens)), side="left").tolist()  # lanes that reach each place
         for begin in range(0, len(tokens), 4 * WINDOW):
             seen, wanted, whose = [], [], []
             for t in range(begin, min(begin + 4 * WINDOW, len(tokens))):
-                n = int(np.searchsorted(-sizes, -t, side="left"))  # lanes longer than t
+                n = longer[t]
                 state = state[:n] * fresh[t, :n, None]
                 seen.append(state)
                 wanted.append(tokens[t, :n])
@@ -132,30 +143,32 @@ class RecurrentModel:
             after, *parts = self.step(state, tokens[t])
             kept.append(parts)
             state = after
-        flat, seen = tokens.reshape(-1), np.concatenate(states)
-        d_seen = np.zeros((steps * lanes, HIDDEN), seen.dtype)
+        flat, every_state = tokens.reshape(-1), np.concatenate(states)
+        d_seen = np.zeros_like(every_state)
         real = np.arange(len(flat)) if sizes is None else np.flatnonzero(np.arange(steps)[:, None] < sizes)
         n = len(real)
         # Sorted by word, the tokens of a class stand together.
         real = real[np.argsort(flat[real].astype(np.int16), kind="stable")]
-        ranked, seen = flat[real], seen[real]
+        ranked, seen = flat[real], every_state[real]
         classes = ranked // WORDS
-        every = np.arange(n)
+        every, ones = np.arange(n), np.ones(n, seen.dtype)
         d_class = _softmax(seen @ w["c"] + w["cb"])
         d_class[every, classes] -= 1
-        edges = np.searchsorted(classes, np.arange(CLASSES + 1))
-        groups = [(k, slice(edges[k], edges[k + 1])) for k in np.flatnonzero(np.diff(edges)).tolist()]
-        d_word = w["wb"][classes]
-        for k, own in groups:
-            d_word[own] += seen[own] @ w["w"][k]
-        d_word = _softmax(d_word)
-        d_word[every, ranked % WORDS] -= 1
-        g = {"c": seen.T @ d_class / n, "cb": d_class.mean(0), "w": np.zeros_like(w["w"]), "wb": np.zeros_like(w["wb"]), "x": np.zeros_like(w["x"])}
+        g = {"c": seen.T @ d_class / n, "cb": ones @ d_class / n, "w": np.zeros_like(w["w"]), "wb": np.zeros_like(w["wb"]), "x": np.zeros_like(w["x"])}
         d_own = d_class @ w["c"].T
-        for k, own in groups:
-            g["w"][k] = seen[own].T @ d_word[own]
-            g["wb"][k] = d_word[own].sum(0)
-            d_own[own] += d_word[own] @ w["w"][k].T
+        edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+        within = ranked % WORDS
+        for k in range(CLASSES):
+            own = slice(edges[k], edges[k + 1])
+            size = own.stop - own.start
+            if size:
+                d_word = seen[own] @ w["w"][k]
+                d_word += w["wb"][k]
+                d_word = _softmax(d_word)
+                d_word[every[:size], within[own]] -= 1
+                g["w"][k] = seen[own].T @ d_word
+                g["wb"][k] = ones[:size] @ d_word
+                d_own[own] += d_word @ w["w"][k].T
         g["w"] /= n
         g["wb"] /= n
         d_seen[real] = d_own
@@ -172,12 +185,12 @@ class RecurrentModel:
             carried = carried * keep + d_passed[t] @ w["u"].T + d_seen[t]
             if goes_on is not None:
                 carried *= goes_on[t, :, None]
-        g["u"] = np.concatenate(states).T @ d_passed.reshape(-1, 3 * HIDDEN) / n
+        g["u"] = every_state.T @ d_passed.reshape(-1, 3 * HIDDEN) / n
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
         g["x"][ranked[first]] = np.add.reduceat(d_gates.reshape(-1, 3 * HIDDEN)[real], first) / n
         return state, g
 
-    def train(self, parts: Iterable[list[np.ndarray]], least_steps: int = 40, lanes: int = 128, rate: float = 0.02) -> int:
+    def train(self, parts: Iterable[list[np.ndarray]], least_steps: int = 40, lanes: int = 256, rate: float = 0.02) -> int:
         """Adam over every token of whole texts, window by window; gives their number.
 
         Texts lie end to end on parallel lanes. The state runs through all windows
@@ -188,15 +201,26 @@ class RecurrentModel:
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         draw, step, trained = np.random.default_rng(7), 0, 0
 
-        def move(found: dict[str, np.ndarray]) -> None:
-            size = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        def move(found: dict[str, np.ndarray], width: int) -> None:
+            # Gradients of more than 128 lanes are steadier and bear longer steps.
+            size = rate * max(1.0, width / 128) ** 0.5 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for k, g in found.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= size * mean[k] / (np.sqrt(square[k]) + 1e-6)
+                # Of the input rows only those of words that were seen change.
+                rows = np.flatnonzero(g[:, 0]) if k == "x" else slice(None)
+                g = g[rows]
+                m, q = mean[k][rows], square[k][rows]
+                m += 0.1 * (g - m)
+                g *= g
+                q += 0.01 * (g - q)
+                mean[k][rows], square[k][rows] = m, q
+                m = m * size
+                m /= np.sqrt(q) + 1e-6
+                self.weights[k][rows] -= m
 
         for texts in parts:
-            rows = [draw.permutation(row) for row in _on_lanes(texts, min(lanes, len(texts)))]
+            # Few texts lie on few lanes, so that they too give enough steps.
+            wide = max(16, sum(map(len, texts)) // (WINDOW * least_steps))
+            rows = [draw.permutation(row) for row in _on_lanes(texts, min(lanes, wide, len(texts)))]
             rows.sort(key=lambda row: -sum(len(texts[i]) for i in row))
             sizes = np.array([sum(len(texts[i]) for i in row) for row in rows])
             order = np.concatenate(rows)
@@ -218,7 +242,7 @@ class RecurrentModel:
                     seen += n
                     if seen > least or begin + WINDOW >= sizes[0]:
                         step += 1
-                        move(found)
+                        move(found, len(rows))
                         waiting, seen = {}, 0
                 if step >= least_steps:
                     break
