@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.money import parse_brl
 from erario.functions.names import folded
-from erario.functions.periods import month_index, valid_month
+from erario.functions.periods import month_index, period_month, period_year, valid_month
 from erario.operators.entities import PLACEHOLDER_NAMES
+from erario.operators.loads import first_loads
 from erario.plans.quality import code_name_pairs
-from erario.schema import DIMENSIONS, MONEY_SUM
+from erario.schema import DIMENSIONS, MONEY_SUM, PERIOD_COLUMN
 
+FULL_AGE = 24  # months after which a month's files count as complete
 AUDITED = {"vl_empenhado_r": "dif_empenhado", "vl_liquidado_r": "dif_liquidado", "vl_pago_r": "dif_pago"}
 
 
@@ -130,3 +133,38 @@ def unpaid_ageing_by_unit(fact: DataFrame) -> DataFrame:
     last = rows.groupBy(year).agg(F.max("mes").alias("ultimo"))
     return owed.withColumn("em_aberto", still).where(F.col("em_aberto") > 0).join(last, year).select(
         unit, year, "mes", "divida", "em_aberto", (F.col("ultimo") - F.col("mes")).alias("idade_meses"))
+
+
+def expected_month_totals(bronze: DataFrame) -> DataFrame:
+    """What each month will have paid once its late files are in.
+
+    Files arrive up to ``FULL_AGE`` months after their period. How much the totals of
+    earlier months grew from one age to the next tells how much a younger month still
+    has to grow. Each file counts by its first load, so reloads are no growth.
+    """
+    first = first_loads(bronze).select("year", "month", PERIOD_COLUMN, "valor_pago_r")
+    landed = lambda y, m: month_index(F.col(y).cast("int"), F.col(m).cast("int"))
+    rows = first.select(
+        landed("year", "month").alias("extraido"), period_year(F.col(PERIOD_COLUMN)).alias("ano"), period_month(F.col(PERIOD_COLUMN)).alias("mes"),
+        F.coalesce(parse_brl(F.col("valor_pago_r")), F.lit(0)).alias("pago")).where(F.col("ano").isNotNull() & valid_month(F.col("mes")))
+    age = F.col("extraido") - month_index(F.col("ano"), F.col("mes"))
+    by_age = rows.withColumn("k", age.cast("int")).where(F.col("k").between(0, FULL_AGE)).groupBy("ano", "mes", "k").agg(F.sum("pago").cast(MONEY_SUM).alias("pago"))
+    latest = bronze.agg(F.max(landed("year", "month"))).first()[0] or 0
+    own = F.least(F.lit(latest) - month_index(F.col("ano"), F.col("mes")), F.lit(FULL_AGE)).cast("int")
+    months = by_age.select("ano", "mes").distinct().withColumn("idade", own)
+
+    # Every month at every age it has reached: at most 25 rows each.
+    ages = months.select("*", F.explode(F.sequence(F.lit(0), "idade")).alias("k")).join(by_age, ["ano", "mes", "k"], "left")
+    month = Window.partitionBy("ano", "mes").orderBy("k")
+    totals = ages.select("ano", "mes", "idade", "k", F.sum(F.coalesce("pago", F.lit(0))).over(month).cast(MONEY_SUM).alias("total"))
+    totals = totals.withColumn("depois", F.lead("total").over(month))
+    sums = totals.where("k < idade").groupBy("k").agg(F.sum("depois").alias("depois"), F.sum("total").alias("antes"))
+    ratio = F.col("depois").cast("double") / F.col("antes").cast("double")
+    growth = sums.select("k", F.when((F.col("depois") > 0) & (F.col("antes") > 0), ratio).otherwise(1.0).alias("cresce"))
+    now = totals.where("k = idade").select("ano", "mes", "idade", F.col("total").alias("total_atual"))
+    ahead = F.when(F.col("idade") < FULL_AGE, F.sequence("idade", F.lit(FULL_AGE - 1)))
+    return (
+        now.select("*", F.explode_outer(ahead).alias("k")).join(growth, "k", "left")
+        .groupBy("ano", "mes", "idade", "total_atual").agg(F.product(F.coalesce("cresce", F.lit(1.0))).alias("cresce"))
+        .select("ano", "mes", "idade", "total_atual", (F.col("total_atual").cast("double") * F.col("cresce")).alias("previsao"))
+    )

@@ -20,7 +20,7 @@ from erario.operators.entities import resolve_units, unit_links
 from erario.operators.loads import latest_loads
 from erario.operators.partitioning import spread_thin_input
 from erario.operators.star import code_dimension, fact_rows, star_join as star_join_op, time_dimension
-from erario.plans import answers, approx, audits, ingestion, jobs, quality, questions, reports, silver_reports
+from erario.plans import answers, approx, audits, ingestion, jobs, quality, questions, reports, silver_reports, wide_gold
 from erario.schema import BRONZE_DAY_COLUMNS, DIMENSION_BY_TABLE, FACT_SCHEMA
 from erario.sources import csv_lines as csv
 from erario.sources import lake as lk
@@ -119,6 +119,17 @@ def fact_version_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.fact_versions(spark, lake)
 
 
+def gold_full_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fact that also covers subordinate agency, function, subfunction, programme, action and economic
+    category, with a dimension for each (written, published)."""
+    return wide_gold.write_full_dictionary(spark, spread_thin_input(tables.bronze(spark, tables_dir)), _lake(spark, "dictionary"))
+
+
+def gold_repaired_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with missing agency, entity and unit codes filled in from their names (written, published)."""
+    return jobs.write_fact_months(spark, wide_gold.repaired_fact(silver_all_days(spark, tables_dir), run_time()), _lake(spark, "repaired"))
+
+
 def silver_without_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver over all days in which each source file counts once, from its latest load (written, published)."""
     rows = latest_loads(spread_thin_input(tables.bronze(spark, tables_dir)))
@@ -516,6 +527,11 @@ def repeated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.repeated_payments(tables.gold_fact(spark, tables_dir))
 
 
+def expected_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What recent months will have paid once their late files are in."""
+    return audits.expected_month_totals(tables.bronze(spark, tables_dir))
+
+
 def unpaid_ageing_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verified amounts of each managing unit that are still open, by the month they come from."""
     return audits.unpaid_ageing_by_unit(tables.gold_fact(spark, tables_dir))

@@ -4,14 +4,17 @@ stamps (dt_processamento, dt_carga) aside."""
 from __future__ import annotations
 
 import glob
+import math
 import os
 import re
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from erario import run
+from erario.functions.names import fold_name
 from erario.operators.cleaning import to_silver
 from erario.operators.star import fact_rows
 from erario.plans.duckdb_rules import SILVER_VIEW_SQL
@@ -147,3 +150,66 @@ def test_numeric_amount_load_rejects_whole_files(spark, folder):
         assert (r["status"], r["linhas"], r["ilegiveis"]) == (("rejected", 0, unread) if unread else ("loaded", report[path], 0))
         known = [float(t) for t in texts if t is not None] if not unread else []
         assert r["total_empenhado"] == (pytest.approx(sum(known)) if known else None)
+
+
+def _rows(duck, sql: str) -> list[dict]:
+    found = duck.execute(sql)
+    names = [d[0] for d in found.description]
+    return [dict(zip(names, r)) for r in found.fetchall()]
+
+
+def test_gold_full_dictionary(spark, folder, duck):
+    fact = run.gold_full_dictionary(spark, folder)
+    codes = ["orgao_superior", "orgao_subordinado", "gestao", "unidade_gestora", "unidade_orcamentaria", "funcao", "subfuncao", "programa_orcamentario"]
+    duck.execute(f"CREATE OR REPLACE VIEW silver_acao AS {SILVER_VIEW_SQL.replace('FROM bronze_lancamentos', ', codigo_acao FROM bronze_lancamentos')}")
+    expected = duck.execute(f"""SELECT ano, mes, {", ".join(f"cd_{c}" for c in codes)}, nullif(trim(codigo_acao, ' '), ''), cd_categoria_economica,
+        {SILVER_FACT[SILVER_FACT.index("vl_"):]} FROM silver_acao""").fetchall()
+    assert as_multiset(fact.drop("dt_carga").collect()) == as_multiset(expected)
+    for name in ("orgao_subordinado", "funcao", "subfuncao", "programa_orcamentario", "acao", "categoria_economica"):
+        dim, key = spark.table(f"gold_db.dim_{name}"), f"id_{name}"
+        assert dim.count() == dim.select(key).distinct().count() == fact.select(key).dropna().distinct().count() > 0
+        assert fact.join(dim, key).count() == fact.dropna(subset=[key]).count()
+    assert spark.table("gold_db.ft_despesas_completa").count() == len(expected)
+
+
+def test_gold_repaired_codes(spark, folder, duck):
+    pairs = [("cd_orgao_superior", "nm_orgao_superior"), ("cd_gestao", "nm_gestao"), ("cd_unidade_gestora", "nm_unidade_gestora"),
+             ("cd_unidade_orcamentaria", "nm_unidade_orcamentaria")]
+    silver, known = _rows(duck, "SELECT * FROM silver_all"), defaultdict(set)
+    for r in silver:
+        for code, name in pairs:
+            if r[code] is not None and r[code] >= 0 and fold_name(r[name]) not in (None, "", "sem informacao"):
+                known[code, fold_name(r[name])].add(r[code])
+    expected = []
+    for r in silver:
+        repaired = 0
+        for code, name in pairs:
+            found = known.get((code, fold_name(r[name])), ())
+            if (r[code] is None or r[code] < 0) and len(found) == 1:
+                r[code], repaired = next(iter(found)), repaired + 1
+        expected.append((*(r[c] for c in SILVER_FACT.split(", ")), repaired))
+    out = run.gold_repaired_codes(spark, folder)
+    assert out.columns == [*FACT_COLS.split(", "), "dt_carga", "reparados"] and sum(r[-1] for r in expected) > 0
+    assert as_multiset(out.drop("dt_carga").collect()) == as_multiset(expected)
+
+
+def test_expected_month_totals(spark, folder, duck):
+    first = """(load_timestamp, year, month, day) = (SELECT min((load_timestamp, year, month, day)) FROM silver_all x WHERE x.source_file_name = s.source_file_name)"""
+    totals, latest = defaultdict(Counter), duck.execute("SELECT max(CAST(year AS INT) * 12 + CAST(month AS INT)) FROM silver_all").fetchone()[0]
+    for r in _rows(duck, f"SELECT * FROM silver_all s WHERE {first} AND ano IS NOT NULL AND mes BETWEEN 1 AND 12"):
+        age = int(r["year"]) * 12 + int(r["month"]) - r["ano"] * 12 - r["mes"]
+        if 0 <= age <= 24:
+            totals[r["ano"], r["mes"]][age] += r["vl_pago_r"] or 0
+    own = {m: min(24, latest - m[0] * 12 - m[1]) for m in totals}
+    upto = lambda m, k: sum(v for age, v in totals[m].items() if age <= k)
+
+    def growth(k):
+        older = [m for m in totals if own[m] > k]
+        after, before = sum(upto(m, k + 1) for m in older), sum(upto(m, k) for m in older)
+        return float(after) / float(before) if after > 0 and before > 0 else 1.0
+
+    got = {(r["ano"], r["mes"]): r for r in run.expected_month_totals(spark, folder).collect()}
+    assert set(got) == set(totals)
+    for m, r in got.items():
+        assert (r["idade"], r["total_atual"]) == (own[m], upto(m, own[m]))
+        assert r["previsao"] == pytest.approx(float(upto(m, own[m])) * math.prod(growth(k) for k in range(own[m], 24)))
