@@ -100,13 +100,12 @@ class PieceModel:
             del last[shared + 1:], score[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 self._extend(word, end, last, score)
-            ids: list[int] = []
+            pieces: list[str] = []  # from the end
             end = len(word)
             while end:
-                piece = last[end]
-                ids[:0] = self._ids(piece)
-                end -= len(piece)
-            out[index] = ids
+                pieces.append(last[end])
+                end -= len(last[end])
+            out[index] = [i for piece in reversed(pieces) for i in self._ids(piece)]
             previous = word
         return out
 

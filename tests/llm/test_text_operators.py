@@ -157,6 +157,19 @@ def test_likelihood_learns_from_short_texts_and_ends(spark):
     assert sum(r["score"] for r in rows) > 0.9 * sum(r["base_score"] for r in rows)  # every text ends after "stop", and only there
 
 
+def test_pieces_of_a_long_text_without_spaces():
+    import sentencepiece
+
+    path, rng = tokenizer_file(PIECE_BPE), random.Random(8)
+    text = "".join(rng.choice(["the", "ção", "x", "日", "ing", "-"]) for _ in range(100_000))
+    with open(path, "rb") as f:
+        codec = sentence_pieces.PieceCodec(sentence_pieces.PieceModel.load(f.read()))
+    start = time.process_time()
+    ids = np.frombuffer(codec.encode([text])[0], np.int32).tolist()
+    assert time.process_time() - start < 10
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=path).encode(text) and codec.decode(ids) == text
+
+
 def test_recurrent_gradients_restart_with_each_text():
     model = RecurrentModel.start(np.ones(VOCABULARY))
     model.weights = {k: (v.astype(np.float64) + np.random.default_rng(1).normal(0, 0.1, v.shape)) for k, v in model.weights.items()}
