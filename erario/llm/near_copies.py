@@ -6,13 +6,17 @@ them under its own hash and keeps their order in the text, so two texts share
 a sketch more often the fewer edits turn one into the other, not merely when
 they hold the same words.
 
-Texts that share a sketch form a bucket. A bucket may hold a third of the corpus, so it is
-never expanded into pairs: every member is compared with the bucket's hub (the
-member whose sketches are shared most, which for a family of edited copies is
-the original) and with a leader drawn anew for each sketch. A compared pair is
-linked when a banded alignment of the shingles keeps enough of them in order:
-matches / (all shingles of both - matches) >= ``SIMILARITY``. Connected links
-form a class.
+Texts that share a sketch form a bucket. A pair is linked when a banded alignment
+of the shingles keeps enough of them in order: matches / (all shingles of both -
+matches) >= ``SIMILARITY``. Connected links form a class, and no link between two
+texts of a bucket is lost:
+
+1. Every member is compared with the bucket's hub (the member whose sketches are
+   shared most, which for a family of edited copies is the original) and with a
+   leader drawn anew for each sketch. That joins most of a large family.
+2. Members that are still in different classes are compared with each other, in
+   blocks of bounded size. Lengths and counts of shingles rule out most of these
+   pairs exactly, before any alignment.
 
 Texts with the same words in the same order, whatever their white space and
 case, are one node from the start, so plain copies cost nothing.
@@ -41,6 +45,8 @@ SIMILARITY = 0.8
 SKETCHES = 12
 PICKS = 3
 MAX_BROADCAST_IDS = 500_000
+BLOCK_TEXTS, BLOCK_BYTES = 500, 16 << 20  # about the most of a bucket that one side of a block holds
+BINS = 128
 
 _FACTORS = (np.random.default_rng(20).integers(1 << 62, 1 << 63, size=SKETCHES + SHINGLE, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -154,8 +160,47 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array(close, pa.bool_()))
 
 
-def _pairs(nodes: DataFrame) -> DataFrame:
-    """(u, v) with u < v: members of a bucket with its hub and its leader."""
+def unlinked_matches(
+    texts: list[np.ndarray], classes: np.ndarray, sides: np.ndarray | None, sketches: np.ndarray, sketch: int
+) -> Iterator[tuple[int, int]]:
+    """Pairs of classes that hold similar texts, as far as they are needed to connect the classes.
+
+    All texts are compared with each other, or only those of different ``sides``. Pairs
+    that share an earlier sketch are left to its bucket."""
+    lengths = np.array([len(t) for t in texts])
+    order = np.argsort(lengths, kind="stable")
+    texts, classes, sketches, lengths = [texts[i] for i in order], classes[order], sketches[order], lengths[order]
+    sides = np.arange(len(texts)) if sides is None else sides[order]
+    counts = np.stack([np.bincount(t % BINS, minlength=BINS) for t in texts]).astype(np.float32)
+    joined, ones = classes.copy(), np.ones(BINS, np.float32)
+    ends = np.searchsorted(lengths, lengths / SIMILARITY * (1 + 1e-9), side="right")
+    for i, end in enumerate(ends):
+        later = np.arange(i + 1, end)
+        later = later[(joined[later] != joined[i]) & (sides[later] != sides[i])]
+        if not len(later):
+            continue
+        # Texts keep at most the shingles in order that they have in common, and at most so many are in common.
+        common = np.minimum(counts[later], counts[i]) @ ones
+        later = later[common >= SIMILARITY / (1 + SIMILARITY) * (lengths[later] + lengths[i]) * (1 - 1e-5)]
+        later = later[~(sketches[later, :sketch] == sketches[i, :sketch]).any(axis=1)]
+        for k in later:
+            if joined[k] != joined[i] and aligned(texts[i], texts[k]):
+                yield int(classes[i]), int(classes[k])
+                joined[joined == joined[k]] = joined[i]
+
+
+def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+    sketch, _, i, j = (k.as_py() for k in key)
+    texts = [np.frombuffer(t.as_py(), "<u4") for t in block.column("shingles")]
+    sketches = block.column("sketches").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    sides = None if i == j else block.column("block").to_numpy()
+    found = list(unlinked_matches(texts, block.column("class").to_numpy(), sides, sketches, sketch))
+    return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
+
+
+def _buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of every bucket of two or more (sketch, key, node), and each bucket's
+    centres: its hub and its leader."""
     sketched = nodes.select("node", F.posexplode("sketches").alias("sketch", "key"))
     sizes = written(sketched.groupBy("sketch", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     members = written(sketched.join(sizes, ["sketch", "key"]), "bucket-members")
@@ -167,12 +212,37 @@ def _pairs(nodes: DataFrame) -> DataFrame:
         .select("sketch", "key", F.array_distinct(F.array("hub.node", "leader.node")).alias("centres")),
         "bucket-centres",
     )
+    return members, chosen
+
+
+def _centre_pairs(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(u, v) with u < v: members of a bucket with its centres."""
     return (
         members.join(chosen, ["sketch", "key"]).select("node", F.explode("centres").alias("centre")).where("node <> centre")
         .select(F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v")).distinct()
     )
 
 
+def _links_between_classes(members: DataFrame, chosen: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(u, v): classes that similar texts of a bucket connect, other than its centres, which were compared with all."""
+    size = texts.select(F.col("row").alias("node"), F.length("shingles").alias("bytes"))
+    others = members.where("n > 2").join(chosen, ["sketch", "key"]).where("not array_contains(centres, node)").select("sketch", "key", "node")
+    others = written(
+        others.join(classes, "node", "left").join(size, "node")
+        .select("sketch", "key", "node", "bytes", F.coalesce("component", "node").alias("class")), "bucket-classes")
+    split = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES, F.lit(1))).cast("int")
+    mixed = written(
+        others.groupBy("sketch", "key").agg(split.alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low < high").select("sketch", "key", "blocks"), "mixed-buckets")
+    placed = (
+        others.join(mixed, ["sketch", "key"]).withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+        .join(texts.select(F.col("row").alias("node"), "sketches", "shingles"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("sketch", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "class", "sketches", "shingles")
+    )
+    return placed.groupBy("sketch", "key", "i", "j").applyInArrow(_compare_block, "u long, v long").distinct()
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest doc_id of the class), ``class_size``
     and ``kept`` (true for one row of each class) of every row."""
@@ -183,7 +253,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     first = texts.groupBy("same").agg(F.min("row").alias("node"))
     rows = written(texts.select("row", "doc_id", "same").join(written(first, "distinct-texts"), "same").drop("same"), "text-nodes")
     nodes = texts.join(rows.where("row = node").select("row"), "row", "left_semi").select(F.col("row").alias("node"), "sketches")
-    pairs = written(_pairs(nodes), "near-copy-pairs")
+    members, chosen = _buckets(nodes)
+    pairs = written(_centre_pairs(members, chosen), "near-copy-pairs")
 
     involved = pairs.select(F.explode(F.array("u", "v")).alias("row")).distinct()
     held = written(texts.select("row", "shingles").join(bounded_broadcast(involved, MAX_BROADCAST_IDS), "row", "left_semi"), "compared-texts")
@@ -192,7 +263,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     # Stored, so that Spark knows its size and can split the rows of one very large group of copies.
     classes = written(connected_components(links).withColumnRenamed("vertex", "node"), "near-copy-components")
-    labelled = written(rows.join(classes, "node", "left").select("row", "doc_id", F.coalesce("component", "node").alias("class")), "near-copy-rows")
+    more = written(_links_between_classes(members, chosen, classes, texts), "near-copy-class-links")
+    merged = written(connected_components(more).select(F.col("vertex").alias("class"), F.col("component").alias("merged")), "merged-classes")
+    labelled = written(
+        rows.join(classes, "node", "left").select("row", "doc_id", F.coalesce("component", "node").alias("class"))
+        .join(merged, "class", "left").select("row", "doc_id", F.coalesce("merged", "class").alias("class")), "near-copy-rows")
     best = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("best")
     groups = written(
         labelled.groupBy("class").agg(F.count(F.lit(1)).alias("class_size"), best)

@@ -76,6 +76,19 @@ def test_near_copies(spark):
     assert {i for i, _ in _kept(near_copies.drop_near_copies(_docs(spark, texts)))} == {0, 4, 5, 6, 8}
 
 
+def test_near_copies_among_many_pages_with_a_common_frame(spark, monkeypatch):
+    """Every page has one edited copy; the frame that all share puts them into the same buckets."""
+    rng = random.Random(3)
+    frame, texts = _prose(rng, 170), []
+    for _ in range(120):
+        own = _prose(rng, 30).split()
+        texts += [f"{frame} {' '.join(own)}", f"{frame} {' '.join(w if k % 11 else 'new' for k, w in enumerate(own))}"]
+    expected = {i: i - i % 2 for i in range(len(texts))}
+    for block in (near_copies.BLOCK_TEXTS, 50):
+        monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+        assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(_docs(spark, texts)).collect()} == expected
+
+
 def test_alignment_needs_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_copies.aligned(a, np.delete(a, [3, 50]))
