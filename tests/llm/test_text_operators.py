@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from erario.llm import chat_format, contamination, exact_copies, likelihood, near_copies, sentence_pieces, token_counts, token_files, toxicity
 from erario.llm.common import shared_folder
 from erario.llm.jobs import BYTE_BPE, PIECE_BPE, tokenizer_file
@@ -76,13 +77,23 @@ def test_near_copies(spark):
     assert {i for i, _ in _kept(near_copies.drop_near_copies(_docs(spark, texts)))} == {0, 4, 5, 6, 8}
 
 
-def test_near_copies_among_many_pages_with_a_common_frame(spark, monkeypatch):
-    """Every page has one edited copy; the frame that all share puts them into the same buckets."""
+def _framed_pages():
+    """Made-up pages, each with one edited copy; the frame that all share puts them into the same buckets."""
     rng = random.Random(3)
     frame, texts = _prose(rng, 170), []
     for _ in range(120):
         own = _prose(rng, 30).split()
         texts += [f"{frame} {' '.join(own)}", f"{frame} {' '.join(w if k % 11 else 'new' for k, w in enumerate(own))}"]
+    return texts
+
+
+def test_the_corpus_keeps_one_of_each_page_and_its_edited_copy(spark):
+    stage = dict(corpus_pipeline.STAGES)["near copies"]
+    assert {r["doc_id"] for r in stage(spark, _docs(spark, _framed_pages()), "").collect()} == set(range(0, 240, 2))
+
+
+def test_near_copies_among_many_pages_with_a_common_frame(spark, monkeypatch):
+    texts = _framed_pages()
     expected = {i: i - i % 2 for i in range(len(texts))}
     for block in (near_copies.BLOCK_TEXTS, 50):
         monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
