@@ -128,20 +128,16 @@ def duplicate_row_groups(bronze: DataFrame) -> DataFrame:
     """Per file load and extraction day: how many row values repeat, and the
     extra rows they add. Rows are equal when every column is (NULL = NULL).
 
-    Exact in two steps that keep the shuffle small: first only a 64-bit hash
-    of each whole row is counted (map-side combined), then the exact
-    all-column group-by runs on the rows whose hash repeats. Equal rows share
-    a hash, so no repeat is missed; a hash collision only adds a candidate,
-    which the exact step discards.
+    One pass that shuffles no row in full width: the texts of a row travel as the SHA-256
+    digest of their lengths and bytes, which tells NULL from empty text and where each
+    text ends. Columns of other types are grouped as they are.
     """
     keys = ["source_file_name", "load_timestamp", *BRONZE_DAY_COLUMNS]
-    cols = [F.col(f"`{c}`") for c in bronze.columns]
-    # NULL and empty text hash alike; a marker per column keeps them apart
-    row_hash = F.xxhash64(*cols, *[c.isNull() for c in cols])
-    hashed = bronze.withColumn("_h", row_hash)
-    repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("_h")
-    candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h")
-    repeated = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    texts = [F.col(f"`{c}`") for c, kind in bronze.dtypes if kind == "string" and c not in keys]
+    others = [F.col(f"`{c}`") for c, kind in bronze.dtypes if kind != "string" and c not in keys]
+    coded = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in texts]
+    digest = F.unhex(F.sha2(F.concat(F.lit(""), *coded), 256))
+    repeated = bronze.groupBy(*keys, *others, digest.alias("_texts")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return repeated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("grupos"),
         F.sum(F.col("_n") - 1).alias("linhas_extras"),

@@ -216,6 +216,18 @@ def test_duplicate_row_groups_null_versus_empty(spark):
     assert got == [("f", ts, "2025", "01", "02", 1, 2)]
 
 
+def test_duplicate_row_groups_shuffles_digests_not_rows(spark):
+    from erario.plans.quality import duplicate_row_groups
+
+    # made-up bronze rows: the same characters, split differently over two columns, are different rows
+    schema = "a string, b string, n int, source_file_name string, load_timestamp timestamp, year string, month string, day string"
+    load = ("f", dt.datetime(2025, 1, 1), "2025", "01", "02")
+    rows = [(a, b, n, *load) for a, b, n in [("xy", "", 1), ("x", "y", 1), ("x", "y", 2), ("x", "y", 1), ("1:x", None, 1), (None, "1:x", 1), (None, None, None), (None, None, None)]]
+    found = duplicate_row_groups(spark.createDataFrame(rows, schema))
+    assert [tuple(r) for r in found.collect()] == [(*load, 2, 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_time_dimension_month_start(spark):
     from erario.operators.star import time_dimension
 
