@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over the cluster when a scan yields too few partitions.
+    """Deal rows over the cluster when a scan yields too few partitions.
 
     A table stored as a few large files with one row group each is read by a
     few tasks, and everything fused into that scan (the cleaning rules parse
@@ -15,8 +16,11 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     a well-split input, the normal case at scale, is returned untouched. Planning
     alone tells the partitions of a scan; an input behind a shuffle is computed up
     to that shuffle first, so pass scans.
+
+    Rows are dealt by the hash of their place in the scan. A plain ``repartition(n)``
+    would first sort all rows of each scan task, in memory that grows with the file.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.monotonically_increasing_id())

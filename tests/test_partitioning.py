@@ -19,6 +19,11 @@ def test_spread_only_when_under_split(spark):
     assert spread_thin_input(wide, min_partitions=4) is wide
 
 
+def test_spreading_does_not_sort_the_scan(spark):
+    plan = _plan(spread_thin_input(spark.range(100).coalesce(1), min_partitions=4))
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
+
+
 def test_broadcast_only_below_the_bound(spark):
     big = spark.range(1000).withColumnRenamed("id", "k")
     small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, name string")
