@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None, in_turn: bool = False) -> DataFrame:
     """Deal rows over the cluster when a scan yields too few partitions.
 
     A table stored as a few large files with one row group each is read by a
@@ -19,8 +19,12 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
 
     Rows are dealt by the hash of their place in the scan. A plain ``repartition(n)``
     would first sort all rows of each scan task, in memory that grows with the file.
+    With ``in_turn`` the place itself decides, so that all parts get equally many rows.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.monotonically_increasing_id())
+    place = F.monotonically_increasing_id()
+    if in_turn:
+        return df.repartitionById(target, F.pmod(place, F.lit(target)).cast("int"))
+    return df.repartition(target, place)

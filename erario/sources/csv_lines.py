@@ -74,7 +74,7 @@ def taken_path(folder: str = INPUT_FOLDER) -> str:
 
 
 def _parsed(csv_lines: DataFrame) -> DataFrame:
-    csv_lines = spread_thin_input(csv_lines)
+    csv_lines = spread_thin_input(csv_lines, in_turn=True)
     return csv_lines.select("caminho", "linha", split_fields(line_text(F.col("conteudo"))).alias("campos"))
 
 

@@ -24,6 +24,13 @@ def test_spreading_does_not_sort_the_scan(spark):
     assert "hashpartitioning" in plan and "RoundRobin" not in plan
 
 
+def test_spreading_in_turn_gives_equal_parts(spark):
+    spread = spread_thin_input(spark.range(100).coalesce(1), min_partitions=4, in_turn=True)
+    parts = spread.rdd.glom().collect()
+    assert [len(p) for p in parts] == [25] * 4 and sorted(r[0] for p in parts for r in p) == list(range(100))
+    assert "RoundRobin" not in _plan(spread)
+
+
 def test_broadcast_only_below_the_bound(spark):
     big = spark.range(1000).withColumnRenamed("id", "k")
     small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, name string")
